@@ -105,3 +105,7 @@ def ingest_shot_feed(spark: SparkSession, source_path: str, target_path: str) ->
     write_table(feed, target_path, partition_by=["season"])
     stored = spark.read.parquet(target_path)
     return stored.select(*[stored[n].cast(t).alias(n) for n, t in DOCUMENTED_SHOT_COLUMNS])
+
+
+# Reference SQL (DuckDB): the stored feed holds every row with its documented columns.
+SHOT_FEED_INGEST_SQL = "SELECT " + ", ".join(n for n, _ in DOCUMENTED_SHOT_COLUMNS) + " FROM shot_events"
