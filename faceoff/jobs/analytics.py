@@ -18,9 +18,15 @@ def _games(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
     return G.game_results(shots, rules) if rules else G.game_results(shots)
 
 
-def current_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed reduced to the latest version of every shot."""
-    return FQ.shot_feed_dedup(read_full_feed(spark, table_path(data_dir, "shot_events")))
+def current_shots(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the latest version of every shot.
+
+    Only the named columns (with the shot id and load time) are read and carried
+    through the dedup shuffle.
+    """
+    feed = read_full_feed(spark, table_path(data_dir, "shot_events"))
+    keep = ["shotID", "ingest_ts"] + [c for c in columns if c not in ("shotID", "ingest_ts")]
+    return FQ.shot_feed_dedup(feed.select(*keep))
 
 
 def home_away_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,27 +62,30 @@ def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shot_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.shot_type_conversion(current_shots(spark, data_dir))
+    return SH.shot_type_conversion(current_shots(spark, data_dir, ["event", "shotType"]))
 
 
 def team_shooting_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.team_shooting_efficiency(current_shots(spark, data_dir))
+    cols = ["season", "homeTeamCode", "awayTeamCode", "team", "event"]
+    return SH.team_shooting_efficiency(current_shots(spark, data_dir, cols))
 
 
 def top_goal_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.top_goal_scorers(current_shots(spark, data_dir))
+    cols = ["season", "event", "shooterPlayerId", "shooterName"]
+    return SH.top_goal_scorers(current_shots(spark, data_dir, cols))
 
 
 def goalie_save_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.goalie_save_percentage(current_shots(spark, data_dir))
+    return SH.goalie_save_percentage(current_shots(spark, data_dir, ["season", "event", "goalieIdForShot"]))
 
 
 def shot_location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.shot_location_grid(current_shots(spark, data_dir))
+    return SH.shot_location_grid(current_shots(spark, data_dir, ["event", "xCord", "yCord"]))
 
 
 def rebound_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SH.rebound_shots(current_shots(spark, data_dir))
+    cols = ["season", "game_id", "homeTeamCode", "awayTeamCode", "team", "time", "event"]
+    return SH.rebound_shots(current_shots(spark, data_dir, cols))
 
 
 def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Keep the latest version of each key.
 
-The latest row per key is found with a two-step aggregate rather than a window:
-``max(struct(version, row))`` is a partial aggregate, so each task reduces its
-own copies before the shuffle and a key that holds a third of all rows never
-lands whole in one task as it would in a sorted window partition.
+The latest row per key is found with one aggregate, ``max_by(row, version)``,
+rather than a window: the aggregate has a partial step, so each task reduces its
+own copies of a key before the shuffle, and a key holding a third of all rows
+never lands whole in one task as it would in a sorted window partition.  Prune
+the columns first: only the columns carried in the row travel through the
+shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +18,9 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the largest ``version``.
 
     Rows that tie on ``(key, version)`` must be identical for the result to be
-    determined; the larger row in column order is taken otherwise.
+    determined.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    latest = F.max(F.struct(F.col(version).alias("_v"), *[F.col(c) for c in others])).alias("_row")
+    others = [c for c in df.columns if c != key]
+    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_row")
     out = df.groupBy(key).agg(latest)
-    return out.select(
-        F.col(key), *[F.col(f"_row.{c}").alias(c) for c in others], F.col("_row._v").alias(version)
-    ).select(*df.columns)
+    return out.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
