@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the largest ``version``.
+def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
+    """One row per ``key`` (a column or a list of columns): the row with the largest ``version``.
 
-    Rows that tie on ``(key, version)`` must be identical for the result to be
-    determined.
+    Rows that tie on key and version must be identical for the result to be
+    determined.  Null key values form groups like any other value.
     """
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_row")
-    out = df.groupBy(key).agg(latest)
-    return out.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    out = df.groupBy(*keys).agg(latest)
+    return out.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
