@@ -1,7 +1,10 @@
 """Model queries over a folder of tables: expected goals, game outcomes, team strengths.
 
 The model jobs save what they train and write what they score to a fresh run
-folder in the session's shared folder, then return the stored scores.
+folder in the session's shared folder, then return the stored scores.  The
+deduplicated training attempts are stored first, so fitting the feature
+stages, the regression and scoring each read a plain table instead of
+recomputing the dedup.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ FIRST_SCORED_SEASON = 2021
 
 
 def _train_and_score_xg(spark: SparkSession, data_dir: str) -> DataFrame:
-    attempts = M.xg_attempts(current_shots(spark, data_dir, XG_COLUMNS))
     folder = run_folder(spark, "expected_goals")
+    attempts = write_and_reload(M.xg_attempts(current_shots(spark, data_dir, XG_COLUMNS)), f"{folder}/attempts")
     model = M.train_xg_model(attempts, FIRST_SCORED_SEASON - 1)
     model.write().save(f"{folder}/model")
     recent = attempts.where(attempts["season"] >= FIRST_SCORED_SEASON)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,6 @@ class CommitLog:
 
     def commit(self, number: int, paths: dict[str, str], last_batch: str) -> Commit:
         meta = json.dumps({"paths": paths, "last_batch": last_batch})
-        marker = self.spark.createDataFrame([(number, meta)], "number long, meta string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{number:08d}")
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(number).cast("long").alias("number"), F.lit(meta).alias("meta"))
+        marker.write.mode("errorifexists").json(f"{self.root}/_commits/{number:08d}")
         return Commit(number, paths, last_batch)

@@ -29,7 +29,7 @@ from faceoff.plans.standings import STANDINGS_COLUMNS, game_points, standings_fr
 from faceoff.rules import AS_CODED, Rules
 from faceoff.sources.shots import GAME_KEY
 from faceoff.sources.tables import write_table
-from faceoff.streaming.commits import CommitLog
+from faceoff.streaming.commits import Commit, CommitLog
 
 
 def utc_day(ts: Column) -> Column:
@@ -72,21 +72,45 @@ def _day_bounds(feed: DataFrame) -> tuple[dt.date | None, dt.date | None]:
 
 
 def _pending(feed: DataFrame, log: CommitLog, days_per_commit: int):
-    """Yield ``(commit number, previous commit, first day, last day)`` for every pending group of days."""
+    """Yield ``(commit number, previous commit, first day, last day)`` for every pending group of days.
+
+    The log is read once; after that the run itself is the only writer, so the
+    commit it just made is the previous one for the next group.
+    """
     lo, hi = _day_bounds(feed)
     if lo is None:
         return
+    prev = log.latest()
     while True:
-        prev = log.latest()
         start = dt.date.fromisoformat(prev.last_batch) + dt.timedelta(days=1) if prev else lo
         if start > hi:
             return
         end = min(start + dt.timedelta(days=days_per_commit - 1), hi)
-        yield (prev.number + 1 if prev else 0), prev, start, end
+        prev = yield (prev.number + 1 if prev else 0), prev, start, end
 
 
 def _batch(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return feed.where(utc_day(F.col("ingest_ts")).between(F.lit(start), F.lit(end)))
+    """Rows loaded on the UTC days ``start`` to ``end``, as a range on the load time that
+    the Parquet scan can use to skip row groups."""
+    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    return feed.where((F.col("ingest_ts") >= F.lit(lo)) & (F.col("ingest_ts") < F.lit(hi)))
+
+
+def _run(feed: DataFrame, log: CommitLog, days_per_commit: int, max_commits: int | None, step) -> Commit | None:
+    """Run ``step`` for each pending group of days, at most ``max_commits`` times; return the last commit."""
+    pending = _pending(feed, log, days_per_commit)
+    latest = log.latest()
+    done = 0
+    try:
+        item = next(pending)
+        while max_commits is None or done < max_commits:
+            latest = step(*item)
+            done += 1
+            item = pending.send(latest)
+    except StopIteration:
+        pass
+    return latest
 
 
 def merge_games_incrementally(spark: SparkSession, feed: DataFrame, state_root: str, days_per_commit: int = 1,
@@ -98,17 +122,15 @@ def merge_games_incrementally(spark: SparkSession, feed: DataFrame, state_root:
     the games table as of the last commit.
     """
     log = CommitLog(spark, state_root)
-    done = 0
-    for number, prev, start, end in _pending(feed, log, days_per_commit):
-        if max_commits is not None and done >= max_commits:
-            break
+
+    def step(number: int, prev: Commit | None, start: dt.date, end: dt.date) -> Commit:
         stored = spark.read.parquet(prev.paths["games"]) if prev else None
         merged = merge_game_batch(stored, game_results(_batch(feed, start, end), rules))
         path = log.new_path("games", number)
         write_table(merged, path)
-        log.commit(number, {"games": path}, end.isoformat())
-        done += 1
-    latest = log.latest()
+        return log.commit(number, {"games": path}, end.isoformat())
+
+    latest = _run(feed, log, days_per_commit, max_commits, step)
     return spark.read.parquet(latest.paths["games"]) if latest else None
 
 
@@ -120,20 +142,20 @@ def merge_standings_incrementally(spark: SparkSession, feed: DataFrame, state_ro
     Returns the standings as of the last commit.
     """
     log = CommitLog(spark, state_root)
-    done = 0
-    for number, prev, start, end in _pending(feed, log, days_per_commit):
-        if max_commits is not None and done >= max_commits:
-            break
-        batch_games = game_results(_batch(feed, start, end), rules)
+
+    def step(number: int, prev: Commit | None, start: dt.date, end: dt.date) -> Commit:
+        changes_path = log.new_path("changes", number)
+        write_table(game_results(_batch(feed, start, end), rules), changes_path)
+        changes = spark.read.parquet(changes_path)
         stored_games = spark.read.parquet(prev.paths["games"]) if prev else None
         games_path = log.new_path("games", number)
-        write_table(merge_game_batch(stored_games, batch_games), games_path)
-        games = spark.read.parquet(games_path)
+        write_table(merge_game_batch(stored_games, changes), games_path)
         stored = spark.read.parquet(prev.paths["standings"]) if prev else None
-        standings = refresh_standings(stored, games, touched_team_seasons(batch_games), rules)
+        standings = refresh_standings(stored, spark.read.parquet(games_path), touched_team_seasons(changes), rules)
         standings_path = log.new_path("standings", number)
         write_table(standings, standings_path)
-        log.commit(number, {"games": games_path, "standings": standings_path}, end.isoformat())
-        done += 1
-    latest = log.latest()
+        paths = {"changes": changes_path, "games": games_path, "standings": standings_path}
+        return log.commit(number, paths, end.isoformat())
+
+    latest = _run(feed, log, days_per_commit, max_commits, step)
     return spark.read.parquet(latest.paths["standings"]) if latest else None
