@@ -27,15 +27,19 @@ def shot_feed_dedup(feed: DataFrame) -> DataFrame:
 def duplicate_shot_report(feed: DataFrame) -> DataFrame:
     """Shots that appear more than once, with how many copies and versions they have.
 
-    Rows equal in shot id and load time are identical, so the number of
-    distinct rows of a shot is its number of distinct load times.
+    Rows equal in shot id and load time are identical, so the distinct rows of
+    a shot are its distinct load times.  The first aggregate collapses copies of
+    one version (hash aggregation with a partial step); the second sees one row
+    per version and keeps the set of a shot's event labels, which is bounded by
+    the number of labels.
     """
-    per = feed.groupBy("shotID").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("ingest_ts").alias("versions"),
+    versions = feed.groupBy("shotID", "ingest_ts", "event").agg(F.count(F.lit(1)).alias("n"))
+    per = versions.groupBy("shotID").agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
-        (F.min("event") != F.max("event")).alias("event_changed"),
+        (F.size(F.collect_set("event")) > 1).alias("event_changed"),
     )
     return per.where(F.col("copies") > 1)
 
