@@ -83,18 +83,39 @@ def shot_location_grid(shots: DataFrame, cell_feet: int = 10) -> DataFrame:
 
 
 def rebound_shots(shots: DataFrame, window_seconds: int = 3) -> DataFrame:
-    """Attempts within ``window_seconds`` of the same side's previous attempt in a game."""
-    attempts = shots.where(is_attempt() & has_side() & F.col("time").isNotNull())
-    order = Window.partitionBy("season", "game_id", "team").orderBy("time", "shotID")
-    prev = F.lag("time").over(order)
-    flagged = attempts.select(
-        "season", shooting_team().alias("teamCode"), is_goal().alias("goal"),
-        (prev.isNotNull() & (F.col("time") - prev <= window_seconds)).alias("rebound"),
+    """Attempts within ``window_seconds`` of the same side's previous attempt in a game.
+
+    Attempts are ordered by time, then shot id.  Every attempt after the first
+    one in its second is a rebound (its predecessor came in the same second);
+    the first attempt of a second is a rebound when the side's previous second
+    with an attempt is close enough.  So attempts are first reduced to one row
+    per game, side, second and team code (a partial aggregate), and the windows
+    run over those rows, whose number per game is bounded by the seconds of
+    play, however many attempts a game holds.
+    """
+    attempts = shots.where(is_attempt() & has_side() & F.col("time").isNotNull()).select(
+        "season", "game_id", "team", "time", "shotID",
+        shooting_team().alias("teamCode"), is_goal().cast("int").alias("goal"),
     )
+    per_code = attempts.groupBy("season", "game_id", "team", "time", "teamCode").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("goal").alias("g"),
+        F.min("shotID").alias("first_id"),
+        F.min_by("goal", "shotID").alias("first_goal"),
+    )
+    side = ["season", "game_id", "team"]
+    in_second = Window.partitionBy(*side, "time").orderBy("first_id")
+    earlier = Window.partitionBy(*side).orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    first = (F.row_number().over(in_second) == 1).cast("int")
+    prev_second = F.max("time").over(earlier)
+    close = (prev_second.isNotNull() & (F.col("time") - prev_second <= window_seconds)).cast("int")
+    flagged = per_code.select("season", "teamCode", "n", "g", "first_goal", first.alias("first"), close.alias("close"))
+    rebounds = F.col("n") - F.col("first") + F.col("first") * F.col("close")
+    rebound_goals = F.col("g") - F.col("first") * F.col("first_goal") * (1 - F.col("close"))
     return flagged.groupBy("season", "teamCode").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if("rebound").alias("rebounds"),
-        F.count_if(F.col("rebound") & F.col("goal")).alias("rebound_goals"),
+        F.sum("n").cast("bigint").alias("attempts"),
+        F.sum(rebounds).cast("bigint").alias("rebounds"),
+        F.sum(rebound_goals).cast("bigint").alias("rebound_goals"),
     )
 
 
