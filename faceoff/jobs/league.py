@@ -58,6 +58,10 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.team_games(_games(spark, data_dir))
 
 
+def team_games_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.team_games_by_union(_games(spark, data_dir))
+
+
 def game_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir)
 

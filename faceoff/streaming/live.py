@@ -7,8 +7,8 @@ checkpoint holds the aggregation state and the progress through the landing
 folder, so a restarted query resumes exactly where it stopped.
 
 Each micro-batch's updated rows go to a change log: one folder per batch id,
-written with ``overwrite`` so that a batch replayed after a failure replaces its
-own output instead of adding to it.  The current table is the newest row per key
+split by season and written with ``overwrite`` so that a batch replayed after a
+failure replaces its own output instead of adding to it.  The current table is the newest row per key
 across the log.  Standings are refreshed in the same batch for every team-season
 whose games changed, from the current games; a team-season that no longer has
 a row under the rules gets a deletion marker in the log.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.operators.dedup import latest_per_key
-from faceoff.plans.games import game_results
+from faceoff.plans.games import GAME_COLUMNS, game_results
 from faceoff.plans.standings import STANDINGS_COLUMNS
 from faceoff.rules import AS_CODED, DOCUMENTED, Rules
 from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
@@ -37,12 +37,21 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def _write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+    """Store one micro-batch's rows under its batch id, split by season."""
+    df.write.mode("overwrite").partitionBy("season").parquet(f"{log_dir}/batch_id={batch_id}")
 
 
-def current_rows(spark: SparkSession, log_dir: str, key: list[str]) -> DataFrame:
-    """The newest row of every key across a change log."""
+def current_rows(spark: SparkSession, log_dir: str, key: list[str], seasons: list | None = None) -> DataFrame:
+    """The newest row of every key across a change log, optionally only for ``seasons``.
+
+    The season filter prunes the log's season folders, so refreshing a batch
+    reads only the seasons it touched, not the whole history.
+    """
     log = spark.read.parquet(log_dir)
+    if seasons is not None:
+        known = [s for s in seasons if s is not None]
+        keep = F.col("season").isin(known) if known else F.lit(False)
+        log = log.where(keep | F.col("season").isNull() if None in seasons else keep)
     return latest_per_key(log, key, "batch_id").drop("batch_id")
 
 
@@ -72,8 +81,10 @@ def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, games_log, batch_id)
-        touched = touched_team_seasons(spark.read.parquet(f"{games_log}/batch_id={batch_id}"))
-        current = current_rows(spark, games_log, GAME_KEY)
+        changed = spark.read.parquet(f"{games_log}/batch_id={batch_id}")
+        touched = touched_team_seasons(changed)
+        seasons = [r["season"] for r in changed.select("season").distinct().collect()]
+        current = current_rows(spark, games_log, GAME_KEY, seasons)
         fresh = refresh_standings(None, current, touched, rules)
         rows = touched.join(fresh, ["season", "teamCode"], "left").withColumn("deleted", F.col("games").isNull())
         _write_batch(rows, standings_log, batch_id)
@@ -91,7 +102,7 @@ def run_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rul
                      files_per_batch: int = 1) -> DataFrame:
     """Process everything in the landing folder, then return the current games."""
     start_games_stream(spark, landing_dir, state_root, rules, files_per_batch).awaitTermination()
-    return current_rows(spark, f"{state_root}/games", GAME_KEY)
+    return current_rows(spark, f"{state_root}/games", GAME_KEY).select(*GAME_COLUMNS)
 
 
 def run_standings_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = DOCUMENTED,
