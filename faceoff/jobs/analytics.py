@@ -57,6 +57,10 @@ def first_goal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return GF.first_goal_outcomes(shots_in(spark, data_dir))
 
 
+def overtime_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GF.overtime_records(_games(spark, data_dir))
+
+
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return GF.comeback_wins(shots_in(spark, data_dir))
 
@@ -88,6 +92,15 @@ def rebound_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.rebound_shots(current_shots(spark, data_dir, cols))
 
 
+def shooter_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.shooter_conversion(current_shots(spark, data_dir, ["season", "event", "shooterPlayerId"]))
+
+
+def goalie_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["season", "game_id", "event", "goalieIdForShot"]
+    return SH.goalie_game_log(current_shots(spark, data_dir, cols))
+
+
 def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.approx_distinct_shooters(shots_in(spark, data_dir, extra=["shooterPlayerId"]))
 

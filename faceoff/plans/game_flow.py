@@ -173,8 +173,32 @@ def comeback_wins(feed: DataFrame) -> DataFrame:
     return out.where(F.col("max_deficit") >= 1)
 
 
+def overtime_records(games: DataFrame, regulation_seconds: int = 3600) -> DataFrame:
+    """Per team and season, regular-season games decided after regulation, won and lost."""
+    decided_late = (F.col("homeGoals") != F.col("awayGoals")) & (F.col("lastGoalTime") > regulation_seconds)
+    sides = team_sides(games.where(regular_flag() & decided_late), keep=["season"])
+    return sides.groupBy("season", "teamCode").agg(
+        F.count(F.lit(1)).alias("overtime_games"),
+        F.count_if(F.col("goalsFor") > F.col("goalsAgainst")).alias("overtime_wins"),
+        F.count_if(F.col("goalsFor") < F.col("goalsAgainst")).alias("overtime_losses"),
+    )
+
+
 # Reference SQL (DuckDB).
 
+OVERTIME_RECORDS_SQL = with_games(
+    """
+, late AS (SELECT * FROM games WHERE isPlayOffGame = 0 AND homeGoals <> awayGoals AND lastGoalTime > 3600),
+sides AS (
+  SELECT season, homeTeamCode AS teamCode, homeGoals AS gf, awayGoals AS ga FROM late
+  UNION ALL SELECT season, awayTeamCode, awayGoals, homeGoals FROM late
+)
+SELECT season, teamCode, CAST(count(*) AS BIGINT) AS overtime_games,
+       CAST(count(*) FILTER (WHERE gf > ga) AS BIGINT) AS overtime_wins,
+       CAST(count(*) FILTER (WHERE gf < ga) AS BIGINT) AS overtime_losses
+FROM sides GROUP BY season, teamCode"""
+)
+
 HOME_AWAY_RECORDS_SQL = with_games(
     """
 , sides AS (

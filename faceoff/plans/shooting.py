@@ -119,6 +119,40 @@ def rebound_shots(shots: DataFrame, window_seconds: int = 3) -> DataFrame:
     )
 
 
+def shooter_conversion(shots: DataFrame) -> DataFrame:
+    """Per shooter and season: attempts, shots on goal, goals and conversion rates."""
+    rows = shots.where(is_attempt() & F.col("shooterPlayerId").isNotNull())
+    out = rows.groupBy("season", "shooterPlayerId").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(on_goal()).alias("on_goal"), F.count_if(is_goal()).alias("goals")
+    )
+    return out.select(
+        "season", "shooterPlayerId", "attempts", "on_goal", "goals",
+        (F.col("goals") / F.col("attempts")).alias("goals_per_attempt"),
+        F.when(F.col("on_goal") > 0, F.col("goals") / F.col("on_goal")).alias("shooting_pct"),
+    )
+
+
+def goalie_game_log(shots: DataFrame) -> DataFrame:
+    """Per goalie and game: shots faced, goals allowed, save percentage, and the season's running save percentage.
+
+    The running figures are windows over one goalie's games of a season, after
+    the shots have been reduced to one row per goalie and game.
+    """
+    faced = shots.where(F.col("goalieIdForShot").isNotNull() & on_goal())
+    per_game = faced.groupBy("season", "goalieIdForShot", "game_id").agg(
+        F.count(F.lit(1)).alias("shots_faced"), F.count_if(is_goal()).alias("goals_against")
+    )
+    upto = Window.partitionBy("season", "goalieIdForShot").orderBy("game_id").rowsBetween(Window.unboundedPreceding, 0)
+    running_shots = F.sum("shots_faced").over(upto)
+    running_goals = F.sum("goals_against").over(upto)
+    return per_game.select(
+        "season", "goalieIdForShot", "game_id", "shots_faced", "goals_against",
+        (1 - F.col("goals_against") / F.col("shots_faced")).alias("save_pct"),
+        running_shots.alias("season_shots_faced"),
+        (1 - running_goals / running_shots).alias("season_save_pct"),
+    )
+
+
 def approx_distinct_shooters(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of different shooters per team and season (HyperLogLog++)."""
     rows = feed.where(has_side() & F.col("shooterPlayerId").isNotNull())
@@ -210,3 +244,27 @@ SELECT season, teamCode, CAST(count(*) AS BIGINT) AS attempts,
        CAST(count(*) FILTER (WHERE prev IS NOT NULL AND time - prev <= 3) AS BIGINT) AS rebounds,
        CAST(count(*) FILTER (WHERE prev IS NOT NULL AND time - prev <= 3 AND event = 'GOAL') AS BIGINT) AS rebound_goals
 FROM a GROUP BY season, teamCode"""
+
+SHOOTER_CONVERSION_SQL = DEDUP_CTE + """
+SELECT season, shooterPlayerId, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE event IN ('SHOT', 'GOAL')) AS BIGINT) AS on_goal,
+       CAST(count(*) FILTER (WHERE event = 'GOAL') AS BIGINT) AS goals,
+       count(*) FILTER (WHERE event = 'GOAL') / count(*) AS goals_per_attempt,
+       CASE WHEN count(*) FILTER (WHERE event IN ('SHOT', 'GOAL')) > 0
+            THEN count(*) FILTER (WHERE event = 'GOAL') / count(*) FILTER (WHERE event IN ('SHOT', 'GOAL')) END
+            AS shooting_pct
+FROM dedup WHERE event IN ('SHOT', 'GOAL', 'MISS') AND shooterPlayerId IS NOT NULL
+GROUP BY season, shooterPlayerId"""
+
+GOALIE_GAME_LOG_SQL = DEDUP_CTE + """
+, g AS (
+  SELECT season, goalieIdForShot, game_id, CAST(count(*) AS BIGINT) AS shots_faced,
+         CAST(count(*) FILTER (WHERE event = 'GOAL') AS BIGINT) AS goals_against
+  FROM dedup WHERE goalieIdForShot IS NOT NULL AND event IN ('SHOT', 'GOAL')
+  GROUP BY season, goalieIdForShot, game_id
+)
+SELECT season, goalieIdForShot, game_id, shots_faced, goals_against, 1 - goals_against / shots_faced AS save_pct,
+       CAST(sum(shots_faced) OVER w AS BIGINT) AS season_shots_faced,
+       1 - sum(goals_against) OVER w / sum(shots_faced) OVER w AS season_save_pct
+FROM g
+WINDOW w AS (PARTITION BY season, goalieIdForShot ORDER BY game_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
