@@ -1,10 +1,11 @@
 """Records, form and in-game flow derived from games and goals.
 
 Per-team records come from the games table split into team sides and one
-aggregate.  Sequence questions (form, streaks, comebacks) use windows
-partitioned by team-season or by game, after the data has already been reduced
-to one row per game side or per scoring second, so each window partition is a
-team's season or one game's goals.
+aggregate.  Sequence questions use windows only after the data has been reduced
+to one row per game side or per scoring second: comebacks window over one
+game's scoring seconds, and form and streaks window over blocks of a team's
+games whose totals are carried from block to block, so no task holds a whole
+team-season.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faceoff.functions.events import goal_time, has_side, is_goal, regular_flag
 from faceoff.functions.points import side_points
+from faceoff.operators.running import longest_run, running_totals, with_trailing_sum
 from faceoff.operators.sides import team_sides
 from faceoff.plans.games import GAMES_SQL, with_games
 from faceoff.rules import DOCUMENTED, Rules
@@ -89,35 +91,45 @@ def _ordered_team_games(games: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def team_form_progression(games: DataFrame, rules: Rules = DOCUMENTED, form_games: int = 10) -> DataFrame:
-    """Running points total and points over the last ``form_games`` games, after every game."""
-    sides = _ordered_team_games(games, rules)
-    order = Window.partitionBy("season", "teamCode").orderBy("game_id", "opponentCode")
-    return sides.select(
+GAME_ID_BLOCK = 1024
+TEAM_SEASON = ["season", "teamCode"]
+GAME_ORDER = ["game_id", "opponentCode"]
+
+
+def _blocked(sides: DataFrame, block_size: int) -> DataFrame:
+    """Team sides with the block of consecutive game ids each falls in."""
+    return sides.withColumn("_block", F.floor(F.col("game_id") / block_size))
+
+
+def team_form_progression(games: DataFrame, rules: Rules = DOCUMENTED, form_games: int = 10,
+                          block_size: int = GAME_ID_BLOCK) -> DataFrame:
+    """Running points total and points over the last ``form_games`` games, after every game.
+
+    A team's games are ordered by game id, then opponent.  The running totals
+    are computed per block of game ids and carried across blocks, and the
+    recent form is the running total minus the one ``form_games`` games
+    earlier, so no task has to hold a whole team-season.
+    """
+    sides = _blocked(_ordered_team_games(games, rules), block_size)
+    totals = running_totals(sides, TEAM_SEASON, "_block", GAME_ORDER, ["points"])
+    out = with_trailing_sum(totals, TEAM_SEASON, "points", form_games, "_recent")
+    return out.select(
         "season", "teamCode", "game_id", "points",
-        F.sum("points").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("cumulative_points"),
-        F.sum("points").over(order.rowsBetween(-(form_games - 1), 0)).cast("bigint").alias("last10_points"),
+        F.col("cum_points").cast("bigint").alias("cumulative_points"),
+        F.col("_recent").cast("bigint").alias("last10_points"),
     )
 
 
-def longest_winning_streaks(games: DataFrame) -> DataFrame:
-    """Longest run of consecutive regular-season wins per team and season.
+def longest_winning_streaks(games: DataFrame, block_size: int = GAME_ID_BLOCK) -> DataFrame:
+    """Longest run of consecutive regular-season wins per team and season, in game id order.
 
-    Each non-win closes a run, so the running count of non-wins labels the runs;
-    a run's length is the number of wins carrying its label.
+    Runs are found inside blocks of game ids and joined up across blocks, so a
+    team-season is never held by one task.
     """
     sides = team_sides(games.where(regular_flag()), keep=["season", "game_id"], with_opponent=True)
-    win = (F.col("goalsFor") > F.col("goalsAgainst")).cast("int")
-    order = Window.partitionBy("season", "teamCode").orderBy("game_id", "opponentCode")
-    labelled = sides.withColumn("win", win).withColumn(
-        "run", F.sum(1 - F.col("win")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    runs = labelled.groupBy("season", "teamCode", "run").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("win").alias("wins")
-    )
-    return runs.groupBy("season", "teamCode").agg(
-        F.sum("n").alias("games"), F.max("wins").cast("int").alias("longest_streak")
-    )
+    wins = _blocked(sides.withColumn("win", (F.col("goalsFor") > F.col("goalsAgainst")).cast("int")), block_size)
+    runs = longest_run(wins, TEAM_SEASON, "_block", GAME_ORDER, "win")
+    return runs.select("season", "teamCode", F.col("rows").alias("games"), F.col("longest_run").alias("longest_streak"))
 
 
 def first_goal_outcomes(feed: DataFrame) -> DataFrame:

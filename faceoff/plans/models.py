@@ -15,10 +15,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.functions.events import is_attempt, is_goal, regular_flag
+from faceoff.operators.running import running_totals
 from faceoff.operators.sides import team_sides
 
 # ---------------------------------------------------------------- expected goals
@@ -74,20 +75,26 @@ def team_expected_goals(scored: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- game outcomes
 
-def _pregame_form(games: DataFrame) -> DataFrame:
-    """Per team side of each regular game: its record in the season before that game."""
+def _pregame_form(games: DataFrame, block_size: int = 1024) -> DataFrame:
+    """Per team side of each regular game: its record in the season before that game.
+
+    Running totals are carried across blocks of game ids, so no task holds a
+    whole team-season; the record before a game is the running total less the
+    game itself.
+    """
     sides = team_sides(games.where(regular_flag()), keep=["season", "game_id"], with_opponent=True)
-    sides = sides.withColumn("won", (F.col("goalsFor") > F.col("goalsAgainst")).cast("double")).withColumn(
-        "diff", (F.col("goalsFor") - F.col("goalsAgainst")).cast("double")
-    )
-    before = Window.partitionBy("season", "teamCode").orderBy("game_id", "opponentCode").rowsBetween(
-        Window.unboundedPreceding, -1
+    sides = sides.select(
+        "*",
+        (F.col("goalsFor") > F.col("goalsAgainst")).cast("double").alias("won"),
+        (F.col("goalsFor") - F.col("goalsAgainst")).cast("double").alias("diff"),
+        F.floor(F.col("game_id") / block_size).alias("_block"),
     )
-    return sides.select(
-        "season", "game_id", "teamCode", "opponentCode",
-        F.count(F.lit(1)).over(before).cast("double").alias("played"),
-        F.coalesce(F.avg("won").over(before), F.lit(0.5)).alias("win_rate"),
-        F.coalesce(F.avg("diff").over(before), F.lit(0.0)).alias("goal_diff"),
+    totals = running_totals(sides, ["season", "teamCode"], "_block", ["game_id", "opponentCode"], ["won", "diff"])
+    played = (F.col("row_index") - 1).cast("double")
+    return totals.select(
+        "season", "game_id", "teamCode", "opponentCode", played.alias("played"),
+        F.when(played > 0, (F.col("cum_won") - F.col("won")) / played).otherwise(0.5).alias("win_rate"),
+        F.when(played > 0, (F.col("cum_diff") - F.col("diff")) / played).otherwise(0.0).alias("goal_diff"),
     )
 
 
