@@ -8,7 +8,9 @@ The commit log records the last merged day, so a stopped job resumes from the
 next day: a day is never merged twice and never skipped.
 
 A game's score is a sum and its last-goal time a maximum, so merging a batch
-adds the batch's per-game aggregate to the stored row.  Standings are not
+adds the batch's per-game aggregate to the stored row.  The games table is
+stored as one folder per season, so a batch rewrites only the seasons it
+touched, not the whole history.  Standings are not
 additive in the same way (a late shot can turn a win into a draw), so for every
 team-season a batch touches, its row is recomputed from the merged games and
 replaced; a team that no longer has a win under the original job's rules
@@ -113,10 +115,53 @@ def _run(feed: DataFrame, log: CommitLog, days_per_commit: int, max_commits: int
     return latest
 
 
+SEASON_FOLDER = "season_part"
+
+
+def _season_label() -> Column:
+    return F.coalesce(F.col("season").cast("string"), F.lit("none"))
+
+
+def _season_folders(commit: Commit | None, table: str) -> dict[str, str]:
+    """``{season label: folder}`` of ``table`` as of ``commit``."""
+    if commit is None:
+        return {}
+    prefix = f"{table}:"
+    return {k[len(prefix):]: v for k, v in commit.paths.items() if k.startswith(prefix)}
+
+
+def read_seasons(spark: SparkSession, folders: dict[str, str], labels: list[str] | None = None) -> DataFrame | None:
+    """The rows stored in the given season folders (all of them when ``labels`` is None)."""
+    chosen = [p for k, p in sorted(folders.items()) if labels is None or k in labels]
+    return spark.read.parquet(*chosen) if chosen else None
+
+
+def _write_seasons(df: DataFrame, path: str, labels: list[str]) -> dict[str, str]:
+    """Write ``df`` split into one folder per season; ``labels`` are the seasons it holds."""
+    write_table(df.withColumn(SEASON_FOLDER, _season_label()), path, partition_by=[SEASON_FOLDER])
+    return {label: f"{path}/{SEASON_FOLDER}={label}" for label in labels}
+
+
+def _merge_game_step(spark: SparkSession, log: CommitLog, number: int, prev: Commit | None,
+                     batch: DataFrame, rules: Rules) -> tuple[DataFrame, list[str], dict[str, str], str]:
+    """Store the batch's per-game changes and rewrite only the seasons they touch."""
+    changes_path = log.new_path("changes", number)
+    write_table(game_results(batch, rules), changes_path)
+    changes = spark.read.parquet(changes_path)
+    labels = [r[0] for r in changes.select(_season_label()).distinct().collect()]
+    folders = _season_folders(prev, "games")
+    if labels:
+        merged = merge_game_batch(read_seasons(spark, folders, labels), changes)
+        folders.update(_write_seasons(merged, log.new_path("games", number), labels))
+    return changes, labels, folders, changes_path
+
+
 def merge_games_incrementally(spark: SparkSession, feed: DataFrame, state_root: str, days_per_commit: int = 1,
                               max_commits: int | None = None, rules: Rules = AS_CODED) -> DataFrame:
     """Merge every pending daily batch of ``feed`` into the games table under ``state_root``.
 
+    The games table is kept as one folder per season; a commit rewrites only
+    the seasons its batch touched and lists every season's current folder.
     ``max_commits`` stops the run early, as an interrupted job would; calling
     again with the same ``state_root`` resumes after the last commit.  Returns
     the games table as of the last commit.
@@ -124,37 +169,38 @@ def merge_games_incrementally(spark: SparkSession, feed: DataFrame, state_root:
     log = CommitLog(spark, state_root)
 
     def step(number: int, prev: Commit | None, start: dt.date, end: dt.date) -> Commit:
-        stored = spark.read.parquet(prev.paths["games"]) if prev else None
-        merged = merge_game_batch(stored, game_results(_batch(feed, start, end), rules))
-        path = log.new_path("games", number)
-        write_table(merged, path)
-        return log.commit(number, {"games": path}, end.isoformat())
+        _, _, folders, changes_path = _merge_game_step(spark, log, number, prev, _batch(feed, start, end), rules)
+        paths = {"changes": changes_path, **{f"games:{k}": v for k, v in folders.items()}}
+        return log.commit(number, paths, end.isoformat())
 
     latest = _run(feed, log, days_per_commit, max_commits, step)
-    return spark.read.parquet(latest.paths["games"]) if latest else None
+    return read_seasons(spark, _season_folders(latest, "games"))
 
 
 def merge_standings_incrementally(spark: SparkSession, feed: DataFrame, state_root: str, days_per_commit: int = 1,
                                   max_commits: int | None = None, rules: Rules = AS_CODED) -> DataFrame:
     """Keep the games and standings tables under ``state_root`` current, batch by batch.
 
-    Both tables are committed together, so they always describe the same days.
-    Returns the standings as of the last commit.
+    Only the touched seasons of the games table are rewritten, and only the
+    touched team-seasons of the standings are recomputed, from those seasons'
+    games.  Both tables are committed together, so they always describe the
+    same days.  Returns the standings as of the last commit.
     """
     log = CommitLog(spark, state_root)
 
     def step(number: int, prev: Commit | None, start: dt.date, end: dt.date) -> Commit:
-        changes_path = log.new_path("changes", number)
-        write_table(game_results(_batch(feed, start, end), rules), changes_path)
-        changes = spark.read.parquet(changes_path)
-        stored_games = spark.read.parquet(prev.paths["games"]) if prev else None
-        games_path = log.new_path("games", number)
-        write_table(merge_game_batch(stored_games, changes), games_path)
-        stored = spark.read.parquet(prev.paths["standings"]) if prev else None
-        standings = refresh_standings(stored, spark.read.parquet(games_path), touched_team_seasons(changes), rules)
-        standings_path = log.new_path("standings", number)
-        write_table(standings, standings_path)
-        paths = {"changes": changes_path, "games": games_path, "standings": standings_path}
+        changes, labels, folders, changes_path = _merge_game_step(
+            spark, log, number, prev, _batch(feed, start, end), rules
+        )
+        if prev is not None and not labels:
+            standings_path = prev.paths["standings"]
+        else:
+            stored = spark.read.parquet(prev.paths["standings"]) if prev else None
+            games = read_seasons(spark, folders, labels) if labels else changes
+            standings = refresh_standings(stored, games, touched_team_seasons(changes), rules)
+            standings_path = log.new_path("standings", number)
+            write_table(standings, standings_path)
+        paths = {"changes": changes_path, "standings": standings_path, **{f"games:{k}": v for k, v in folders.items()}}
         return log.commit(number, paths, end.isoformat())
 
     latest = _run(feed, log, days_per_commit, max_commits, step)
