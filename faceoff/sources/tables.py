@@ -2,8 +2,9 @@
 
 Input tables live as ``<data_dir>/<name>.parquet``.  Jobs that store a result
 write it under an output folder: an explicit path when the caller gives one,
-else a fresh run folder below ``faceoff.output.dir`` or, failing that, below the
-shared folder the cluster names in ``spark.checkpoint.dir``.  Run folders are
+else a fresh run folder below ``faceoff.output.dir``, or below the shared
+folder the cluster names in ``spark.checkpoint.dir``, or below the session's
+warehouse folder.  Run folders are
 never reused, so no job ever has to delete anything it did not create.
 """
 
@@ -18,14 +19,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+OUTPUT_SETTINGS = ("faceoff.output.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for result tables and lineage cuts of this session."""
-    base = spark.conf.get("faceoff.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError(
-            "no shared output folder: set faceoff.output.dir or spark.checkpoint.dir on the session"
-        )
-    return base.rstrip("/")
+    """The shared folder for result tables and lineage cuts of this session.
+
+    The first of ``faceoff.output.dir``, ``spark.checkpoint.dir`` and
+    ``spark.sql.warehouse.dir`` that the session sets.
+    """
+    for key in OUTPUT_SETTINGS:
+        base = spark.conf.get(key, None)
+        if base:
+            return base.rstrip("/")
+    raise ValueError("no shared output folder: set faceoff.output.dir or spark.checkpoint.dir on the session")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
