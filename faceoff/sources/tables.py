@@ -4,8 +4,8 @@ Input tables live as ``<data_dir>/<name>.parquet``.  Jobs that store a result
 write it under an output folder: an explicit path when the caller gives one,
 else a fresh run folder below ``faceoff.output.dir``, or below the shared
 folder the cluster names in ``spark.checkpoint.dir``, or below the session's
-warehouse folder.  Run folders are
-never reused, so no job ever has to delete anything it did not create.
+warehouse folder.  Run folders are never reused, so no job ever has to delete
+anything it did not create.
 """
 
 from __future__ import annotations
