@@ -3,7 +3,7 @@
 ``t`` is the game's last-goal time; a goal after the regulation length means the
 game was decided in overtime.  The symmetric rule gives the winner 3 and the
 loser 0 in regulation, 2 and 1 after it, and 1 to each side of a level game.
-The original job's rule uses one chain per side: the home chain alone has a
+The legacy job's rule uses one chain per side: the home chain alone has a
 branch for a goalless game (null ``t``), and a level game with its last goal
 after regulation falls through both chains to 0.
 """

@@ -59,7 +59,7 @@ def team_games(games: DataFrame) -> DataFrame:
 
 
 def team_games_by_union(games: DataFrame) -> DataFrame:
-    """``team_games`` built as the original job built it: a positional ``union`` of the
+    """``team_games`` built as the legacy job built it: a positional ``union`` of the
     home projection and the away projection, so the away rows take the home rows'
     column names.  Plans two passes over ``games``; ``team_games`` plans one."""
     home = games.selectExpr("season", "homeTeamCode AS teamCode", "homeGoals AS goalsFor", "awayGoals AS goalsAgainst")

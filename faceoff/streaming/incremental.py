@@ -13,7 +13,7 @@ stored as one folder per season, so a batch rewrites only the seasons it
 touched, not the whole history.  Standings are not
 additive in the same way (a late shot can turn a win into a draw), so for every
 team-season a batch touches, its row is recomputed from the merged games and
-replaced; a team that no longer has a win under the original job's rules
+replaced; a team that no longer has a win under the legacy job's rules
 disappears from the table.
 """
 
