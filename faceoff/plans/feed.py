@@ -57,7 +57,7 @@ def event_label_anomalies(feed: DataFrame) -> DataFrame:
     counted = long.where(F.col("raw_value").isNotNull() & invalid).groupBy("column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    key = F.lower(F.trim(F.col("raw_value")))
+    key = F.lower(F.regexp_replace(F.col("raw_value"), r"^\s+|\s+$", ""))
     cleaned: Column | None = None
     for c in cols:
         for v in VALID_LABELS[c]:
@@ -191,7 +191,7 @@ SELECT shotID, CAST(count(*) AS BIGINT) AS copies,
        count(DISTINCT event) > 1 AS event_changed
 FROM shot_events s GROUP BY shotID HAVING count(*) > 1"""
 
-EVENT_LABEL_ANOMALIES_SQL = """
+EVENT_LABEL_ANOMALIES_SQL = r"""
 WITH long AS (
   SELECT 'event' AS column_name, event AS raw_value FROM shot_events
   UNION ALL SELECT 'team', team FROM shot_events
@@ -208,7 +208,8 @@ WITH long AS (
          ('location', 'HOMEZONE'), ('location', 'AWAYZONE'), ('location', 'Neu. Zone')
 )
 SELECT b.column_name, b.raw_value, b.rows, v.label AS cleaned
-FROM bad b LEFT JOIN valid v ON v.column_name = b.column_name AND lower(v.label) = lower(trim(b.raw_value))"""
+FROM bad b LEFT JOIN valid v ON v.column_name = b.column_name
+  AND lower(v.label) = lower(regexp_replace(b.raw_value, '^\s+|\s+$', '', 'g'))"""
 
 GAME_FEED_CONSISTENCY_CHECK_SQL = """
 WITH g AS (
