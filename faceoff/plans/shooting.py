@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from faceoff.functions.events import defending_team, has_side, is_attempt, is_goal, on_goal, shooting_team
 from faceoff.operators.ranking import top_k_with_ties
+from faceoff.operators.running import running_totals
 
 
 def shot_type_conversion(shots: DataFrame) -> DataFrame:
@@ -132,24 +133,24 @@ def shooter_conversion(shots: DataFrame) -> DataFrame:
     )
 
 
-def goalie_game_log(shots: DataFrame) -> DataFrame:
+def goalie_game_log(shots: DataFrame, block_size: int = 1024) -> DataFrame:
     """Per goalie and game: shots faced, goals allowed, save percentage, and the season's running save percentage.
 
-    The running figures are windows over one goalie's games of a season, after
-    the shots have been reduced to one row per goalie and game.
+    Shots are first reduced to one row per goalie and game; the running
+    figures are then carried across blocks of game ids, so a goalie who faced a
+    large share of all shots is not held by one task.
     """
     faced = shots.where(F.col("goalieIdForShot").isNotNull() & on_goal())
     per_game = faced.groupBy("season", "goalieIdForShot", "game_id").agg(
         F.count(F.lit(1)).alias("shots_faced"), F.count_if(is_goal()).alias("goals_against")
-    )
-    upto = Window.partitionBy("season", "goalieIdForShot").orderBy("game_id").rowsBetween(Window.unboundedPreceding, 0)
-    running_shots = F.sum("shots_faced").over(upto)
-    running_goals = F.sum("goals_against").over(upto)
-    return per_game.select(
+    ).withColumn("_block", F.floor(F.col("game_id") / block_size))
+    totals = running_totals(per_game, ["season", "goalieIdForShot"], "_block", ["game_id"],
+                            ["shots_faced", "goals_against"])
+    return totals.select(
         "season", "goalieIdForShot", "game_id", "shots_faced", "goals_against",
         (1 - F.col("goals_against") / F.col("shots_faced")).alias("save_pct"),
-        running_shots.alias("season_shots_faced"),
-        (1 - running_goals / running_shots).alias("season_save_pct"),
+        F.col("cum_shots_faced").alias("season_shots_faced"),
+        (1 - F.col("cum_goals_against") / F.col("cum_shots_faced")).alias("season_save_pct"),
     )
 
 
