@@ -58,3 +58,12 @@ def test_running_totals_and_trailing_sums(spark):
         vals = [v for gg, _, _, v in rows if gg == g]
         for k, _ in enumerate(vals):
             assert got[(g, k)] == (sum(vals[:k + 1]), k + 1, sum(vals[max(0, k - 9):k + 1]))
+
+
+@pytest.mark.parametrize("block_size", [1, 5])
+def test_goalie_log_for_any_block_size(spark, odd_dir, block_size):
+    from faceoff.jobs.analytics import current_shots
+    from faceoff.plans.shooting import GOALIE_GAME_LOG_SQL, goalie_game_log
+
+    shots = current_shots(spark, odd_dir, ["season", "game_id", "event", "goalieIdForShot"])
+    assert_same_rows(goalie_game_log(shots, block_size=block_size), duck(odd_dir), GOALIE_GAME_LOG_SQL)
