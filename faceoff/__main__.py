@@ -1,9 +1,11 @@
 """Run one query over a folder of tables and store its result.
 
     python -m faceoff league.regular_season_standings /data/league /out/standings
+    python -m faceoff reports /data/league /out/league
 
 The query is ``<module>.<function>`` of ``faceoff.jobs``; the result is written
-to the output path, which must not exist yet.
+to the output path, which must not exist yet.  ``reports`` builds the games
+table once and writes every league report below the output path.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from faceoff.jobs.reports import build_league_reports
 from faceoff.session import build_session
 
 
@@ -33,8 +36,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--input-bytes", type=int, default=None, help="input size, to size shuffle partitions")
     args = parser.parse_args(argv)
-    job = resolve(args.query)
     spark = build_session(master=args.master, input_bytes=args.input_bytes)
+    if args.query == "reports":
+        build_league_reports(spark, args.data_dir, args.output)
+        return
+    job = resolve(args.query)
     result = job(spark, args.data_dir)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":

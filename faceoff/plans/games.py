@@ -40,6 +40,17 @@ def game_results(shots: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
     return games.select(*GAME_COLUMNS)
 
 
+def documented_games(games: DataFrame, goalless_last_goal_time: int = 0) -> DataFrame:
+    """Games under the published rules, from games computed under the legacy rules.
+
+    The two differ only in the last-goal time of goalless games, so a stored
+    games table serves both without another pass over the feed.
+    """
+    return games.withColumn(
+        "lastGoalTime", F.coalesce(F.col("lastGoalTime"), F.lit(goalless_last_goal_time))
+    ).select(*GAME_COLUMNS)
+
+
 def game_lookup(games: DataFrame, game_id: int, season: int | None = None) -> DataFrame:
     """Games with this id, in every season or only the given one."""
     out = games.where(F.col("game_id") == game_id)

@@ -23,3 +23,10 @@ def test_cli_writes_the_result(spark, small_dir):
     main(["league.regular_season_standings_documented", small_dir, out])
     stored = spark.read.parquet(out)
     assert stored.count() == league.regular_season_standings_documented(spark, small_dir).count() > 0
+
+
+def test_cli_builds_all_reports(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cli-") + "/league"
+    main(["reports", small_dir, out])
+    assert spark.read.parquet(out + "/games").count() > 0
+    assert spark.read.parquet(out + "/regular_season_standings").count() > 0
