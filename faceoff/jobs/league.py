@@ -36,9 +36,9 @@ def _playoffs(spark: SparkSession, data_dir: str, rules=AS_CODED) -> DataFrame:
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the games table from the feed and store it."""
+    """Derive the games table from the feed and store it, one folder per season."""
     games = _games(spark, data_dir)
-    return write_and_reload(games, run_folder(spark, "games"))
+    return write_and_reload(games, run_folder(spark, "games"), partition_by=["season"]).select(*G.GAME_COLUMNS)
 
 
 def game_results_documented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,9 @@ def team_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regular_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the as-coded standings and store them."""
-    return write_and_reload(_standings(spark, data_dir), run_folder(spark, "standings"))
+    """Build the standings under the legacy rules and store them, one folder per season."""
+    stored = write_and_reload(_standings(spark, data_dir), run_folder(spark, "standings"), partition_by=["season"])
+    return stored.select(*S.STANDINGS_COLUMNS)
 
 
 def regular_season_standings_documented(spark: SparkSession, data_dir: str) -> DataFrame:
