@@ -6,12 +6,14 @@ shot can arrive days after its game and none may be dropped as late.  Spark's
 checkpoint holds the aggregation state and the progress through the landing
 folder, so a restarted query resumes exactly where it stopped.
 
-Each micro-batch's updated rows go to a change log: one folder per batch id,
-split by season and written with ``overwrite`` so that a batch replayed after a
-failure replaces its own output instead of adding to it.  The current table is the newest row per key
-across the log.  Standings are refreshed in the same batch for every team-season
-whose games changed, from the current games; a team-season that no longer has
-a row under the rules gets a deletion marker in the log.
+Each micro-batch's updated rows go to a change log (``ChangeLog``): one folder
+per batch id, split by season and written with ``overwrite`` so that a batch
+replayed after a failure replaces its own output instead of adding to it, and
+compacted into a snapshot every few batches.  The current table is the newest
+row per key across the snapshot and the later batches.  Standings are
+refreshed in the same batch for every team-season whose games changed, from
+the current games; a team-season that no longer has a row under the rules gets
+a deletion marker in the log.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from faceoff.plans.games import GAME_COLUMNS, game_results
 from faceoff.plans.standings import STANDINGS_COLUMNS
 from faceoff.rules import AS_CODED, DOCUMENTED, Rules
 from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
+from faceoff.sources.tables import write_table
+from faceoff.streaming.commits import CommitLog
 from faceoff.streaming.incremental import refresh_standings, touched_team_seasons
 
 
@@ -36,33 +40,69 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
-def _write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Store one micro-batch's rows under its batch id, split by season."""
-    df.write.mode("overwrite").partitionBy("season").parquet(f"{log_dir}/batch_id={batch_id}")
+COMPACT_EVERY = 20
 
 
-def current_rows(spark: SparkSession, log_dir: str, key: list[str], seasons: list | None = None) -> DataFrame:
-    """The newest row of every key across a change log, optionally only for ``seasons``.
+class ChangeLog:
+    """Micro-batch outputs kept as a log, compacted every ``compact_every`` batches.
 
-    The season filter prunes the log's season folders, so refreshing a batch
-    reads only the seasons it touched, not the whole history.
+    Batch ``n`` is stored under ``root/batch_id=n`` split by season, with
+    ``overwrite`` so that a replayed batch replaces itself.  Every
+    ``compact_every`` batches the current rows are stored as a snapshot and
+    recorded in a commit log; reading the current rows then combines the newest
+    snapshot with only the batches after it, so reads do not grow with the
+    length of the stream.
     """
-    log = spark.read.parquet(log_dir)
-    if seasons is not None:
-        known = [s for s in seasons if s is not None]
-        keep = F.col("season").isin(known) if known else F.lit(False)
-        log = log.where(keep | F.col("season").isNull() if None in seasons else keep)
-    return latest_per_key(log, key, "batch_id").drop("batch_id")
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], compact_every: int = COMPACT_EVERY):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.compact_every = compact_every
+        self.snapshots = CommitLog(spark, f"{self.root}_snapshots")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id={batch_id}").drop("batch_id")
+
+    def current(self, seasons: list | None = None) -> DataFrame:
+        """The newest row of every key, optionally only for ``seasons`` (prunes season folders)."""
+        snapshot = self.snapshots.latest()
+        log = self.spark.read.parquet(self.root)
+        if snapshot is not None:
+            log = log.where(F.col("batch_id") > snapshot.number)
+            base = self.spark.read.parquet(snapshot.paths["snapshot"]).withColumn(
+                "batch_id", F.lit(snapshot.number).cast(log.schema["batch_id"].dataType)
+            )
+            log = log.unionByName(base)
+        if seasons is not None:
+            known = [v for v in seasons if v is not None]
+            keep = F.col("season").isin(known) if known else F.lit(False)
+            log = log.where(keep | F.col("season").isNull() if None in seasons else keep)
+        return latest_per_key(log, self.key, "batch_id").drop("batch_id")
+
+    def _compact(self, batch_id: int) -> None:
+        done = self.snapshots.latest()
+        if done is not None and done.number >= batch_id:
+            return
+        path = self.snapshots.new_path("snapshot", batch_id)
+        write_table(self.current(), path, partition_by=["season"])
+        self.snapshots.commit(batch_id, {"snapshot": path}, str(batch_id))
 
 
 def start_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = AS_CODED,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the games stream; its change log is ``state_root/games``."""
     games = game_results(read_feed_stream(spark, landing_dir, files_per_batch), rules)
-    log_dir = f"{state_root}/games"
+    log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, compact_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log_dir, batch_id)
+        log.write(batch, batch_id)
 
     writer = (
         games.writeStream.outputMode("update")
@@ -74,20 +114,21 @@ def start_games_stream(spark: SparkSession, landing_dir: str, state_root: str, r
 
 
 def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = DOCUMENTED,
-                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int = 1, available_now: bool = True,
+                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the live standings; change logs are ``state_root/games`` and ``state_root/standings``."""
     games = game_results(read_feed_stream(spark, landing_dir, files_per_batch), rules)
-    games_log, standings_log = f"{state_root}/games", f"{state_root}/standings"
+    games_log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, compact_every)
+    standings_log = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"], compact_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, games_log, batch_id)
-        changed = spark.read.parquet(f"{games_log}/batch_id={batch_id}")
+        games_log.write(batch, batch_id)
+        changed = games_log.batch(batch_id)
         touched = touched_team_seasons(changed)
         seasons = [r["season"] for r in changed.select("season").distinct().collect()]
-        current = current_rows(spark, games_log, GAME_KEY, seasons)
-        fresh = refresh_standings(None, current, touched, rules)
+        fresh = refresh_standings(None, games_log.current(seasons), touched, rules)
         rows = touched.join(fresh, ["season", "teamCode"], "left").withColumn("deleted", F.col("games").isNull())
-        _write_batch(rows, standings_log, batch_id)
+        standings_log.write(rows, batch_id)
 
     writer = (
         games.writeStream.outputMode("update")
@@ -99,15 +140,17 @@ def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: st
 
 
 def run_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = AS_CODED,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process everything in the landing folder, then return the current games."""
-    start_games_stream(spark, landing_dir, state_root, rules, files_per_batch).awaitTermination()
-    return current_rows(spark, f"{state_root}/games", GAME_KEY).select(*GAME_COLUMNS)
+    start_games_stream(spark, landing_dir, state_root, rules, files_per_batch,
+                       compact_every=compact_every).awaitTermination()
+    return ChangeLog(spark, f"{state_root}/games", GAME_KEY).current().select(*GAME_COLUMNS)
 
 
 def run_standings_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = DOCUMENTED,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process everything in the landing folder, then return the current standings."""
-    start_standings_stream(spark, landing_dir, state_root, rules, files_per_batch).awaitTermination()
-    rows = current_rows(spark, f"{state_root}/standings", ["season", "teamCode"])
+    start_standings_stream(spark, landing_dir, state_root, rules, files_per_batch,
+                           compact_every=compact_every).awaitTermination()
+    rows = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"]).current()
     return rows.where(~F.col("deleted")).select(*STANDINGS_COLUMNS)

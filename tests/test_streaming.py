@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from faceoff.plans.games import GAME_RESULTS_SQL
@@ -53,15 +54,16 @@ def _land(spark, feed, folder, lo, hi, files):
     part.repartitionByRange(files, "ingest_ts").write.mode("append").parquet(folder)
 
 
-def test_streams_restart_and_match(spark, odd_dir):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_streams_restart_and_match(spark, odd_dir, compact_every):
     feed = read_full_feed(spark, os.path.join(odd_dir, "shot_events.parquet"))
     mid = "2017-01-01 00:00:00"
     for kind in ("games", "standings"):
         landing, state = _fresh("landing-"), _fresh("stream-")
         _land(spark, feed, landing, "1900-01-01", mid, 3)
         run = run_games_stream if kind == "games" else run_standings_stream
-        run(spark, landing, state)
+        run(spark, landing, state, compact_every=compact_every)
         _land(spark, feed, landing, mid, "2100-01-01", 3)
-        final = run(spark, landing, state)
+        final = run(spark, landing, state, compact_every=compact_every)
         sql = GAME_RESULTS_SQL if kind == "games" else REGULAR_SEASON_STANDINGS_DOCUMENTED_SQL
         assert_same_rows(final, duck(odd_dir), sql)
