@@ -18,6 +18,11 @@ def _full_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_full_feed(spark, table_path(data_dir, "shot_events"))
 
 
+def shot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's documented columns, read through the schema-checked Parquet reader."""
+    return shots_in(spark, data_dir)
+
+
 def shot_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed's schema and store its documented columns partitioned by season."""
     return ingest_shot_feed(spark, table_path(data_dir, "shot_events"), run_folder(spark, "shots"))
