@@ -19,7 +19,7 @@ def publisher_eu_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_eu_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.top_eu_publisher(S.publisher_eu_totals(S.sales_in_period(sales_in(spark, data_dir))))
+    return S.top_eu_publisher(S.sales_in_period(sales_in(spark, data_dir)))
 
 
 def top_publisher_report(spark: SparkSession, csv_path: str, start: int = 2000, end: int = 2009) -> DataFrame:

@@ -3,8 +3,9 @@
 All inputs come through ``faceoff.sources.sales`` with ``Year`` already an
 integer.  Publisher names and titles compare exactly (case and spaces matter)
 unless a function says otherwise; a null publisher is a group of its own.
-Sums whose rounded value is reported are taken over decimals, so the result does
-not depend on the order in which tasks add their parts.
+Sums whose rounded value is reported, and sums that decide a rank or a tie, are
+taken over decimals, so the result does not depend on the order in which tasks
+add their parts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ def _exact(c: str) -> Column:
     return F.col(c).cast("decimal(20,2)")
 
 
+def exact_sum(c: str) -> Column:
+    """Sum of a sales figure over decimals with ten places, for ranking.
+
+    Double sums depend on the order in which tasks add their parts, so totals
+    that are equal can compare unequal; ranks and ties are decided on this sum.
+    """
+    return F.sum(F.col(c).cast("decimal(38,10)"))
+
+
 def sales_in_period(sales: DataFrame, start: int = 2000, end: int = 2009) -> DataFrame:
     """Records released from ``start`` to ``end`` inclusive that carry an EU figure."""
     return sales.where(F.col("Year").between(start, end) & F.col("EU_Sales").isNotNull())
@@ -34,11 +44,10 @@ def publisher_eu_totals(period: DataFrame) -> DataFrame:
     return totals.orderBy(F.col("Total_EU_Sales").desc())
 
 
-def top_eu_publisher(totals: DataFrame) -> DataFrame:
-    """The one publisher with the largest total; ties to the smallest name, null last."""
-    return totals.orderBy(F.col("Total_EU_Sales").desc(), F.col("Publisher").asc_nulls_last()).limit(1).select(
-        "Publisher"
-    )
+def top_eu_publisher(period: DataFrame) -> DataFrame:
+    """The one publisher of ``period`` with the largest EU total; ties to the smallest name, null last."""
+    totals = period.groupBy("Publisher").agg(exact_sum("EU_Sales").alias("_exact"))
+    return totals.orderBy(F.col("_exact").desc(), F.col("Publisher").asc_nulls_last()).limit(1).select("Publisher")
 
 
 def top_publisher_yearly_sales(period: DataFrame) -> DataFrame:
@@ -48,7 +57,7 @@ def top_publisher_yearly_sales(period: DataFrame) -> DataFrame:
     filters the period's records without shuffling them; a null top publisher
     matches nothing and leaves the result empty.
     """
-    top = top_eu_publisher(publisher_eu_totals(period))
+    top = top_eu_publisher(period)
     mine = period.join(F.broadcast(top), "Publisher", "left_semi")
     return mine.groupBy("Publisher", "Year").agg(
         F.round(F.sum(_exact("EU_Sales")), 2).cast("double").alias("EU_Total"),
@@ -59,8 +68,11 @@ def top_publisher_yearly_sales(period: DataFrame) -> DataFrame:
 def top_publisher_per_year(sales: DataFrame) -> DataFrame:
     """For every year, the publisher with the largest EU sales that year."""
     kept = sales.where(F.col("Year").isNotNull() & F.col("EU_Sales").isNotNull() & F.col("Publisher").isNotNull())
-    totals = kept.groupBy("Year", "Publisher").agg(F.sum("EU_Sales").alias("EU_Total"))
-    return first_per_group(totals, ["Year"], [F.col("EU_Total").desc(), F.col("Publisher").asc()])
+    totals = kept.groupBy("Year", "Publisher").agg(
+        F.sum("EU_Sales").alias("EU_Total"), exact_sum("EU_Sales").alias("_exact")
+    )
+    best = first_per_group(totals, ["Year"], [F.col("_exact").desc(), F.col("Publisher").asc()])
+    return best.select("Year", "Publisher", "EU_Total")
 
 
 def publisher_share_by_year(sales: DataFrame) -> DataFrame:
@@ -96,9 +108,12 @@ def regional_sales_by_year(sales: DataFrame) -> DataFrame:
 
 def top_titles_per_platform(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-selling titles of each platform, ties at the cut kept."""
-    per = sales.groupBy("Platform", "Name").agg(F.sum("Global_Sales").alias("global_sales"))
+    per = sales.groupBy("Platform", "Name").agg(
+        F.sum("Global_Sales").alias("global_sales"), exact_sum("Global_Sales").alias("_exact")
+    )
     per = per.where(F.col("global_sales").isNotNull())
-    return top_k_with_ties(per, ["Platform"], "global_sales", k, "title_rank")
+    ranked = top_k_with_ties(per, ["Platform"], "_exact", k, "title_rank")
+    return ranked.select("Platform", "Name", "global_sales", "title_rank")
 
 
 def multi_platform_titles(sales: DataFrame, min_platforms: int = 3) -> DataFrame:
@@ -179,7 +194,8 @@ WITH sales AS (
 ), totals AS (
   SELECT Publisher, sum(EU_Sales) AS Total_EU_Sales FROM period GROUP BY Publisher
 ), top AS (
-  SELECT Publisher FROM totals ORDER BY Total_EU_Sales DESC, Publisher ASC NULLS LAST LIMIT 1
+  SELECT Publisher FROM period GROUP BY Publisher
+  ORDER BY sum(CAST(EU_Sales AS DECIMAL(38,10))) DESC, Publisher ASC NULLS LAST LIMIT 1
 )
 """
 
@@ -197,11 +213,11 @@ SALES_CSV_INGEST_SQL = _TYPED + "SELECT * FROM sales"
 
 TOP_PUBLISHER_PER_YEAR_SQL = _TYPED + """
 , per AS (
-  SELECT Year, Publisher, sum(EU_Sales) AS EU_Total FROM sales
+  SELECT Year, Publisher, sum(EU_Sales) AS EU_Total, sum(CAST(EU_Sales AS DECIMAL(38,10))) AS exact FROM sales
   WHERE Year IS NOT NULL AND EU_Sales IS NOT NULL AND Publisher IS NOT NULL GROUP BY Year, Publisher
 )
 SELECT Year, Publisher, EU_Total FROM (
-  SELECT *, row_number() OVER (PARTITION BY Year ORDER BY EU_Total DESC, Publisher ASC) AS rn FROM per
+  SELECT *, row_number() OVER (PARTITION BY Year ORDER BY exact DESC, Publisher ASC) AS rn FROM per
 ) WHERE rn = 1"""
 
 PUBLISHER_SHARE_BY_YEAR_SQL = _TYPED + """
@@ -228,11 +244,11 @@ SELECT Year, region, sum(v) AS total_sales, CAST(count(v) AS BIGINT) AS records
 
 TOP_TITLES_PER_PLATFORM_SQL = _TYPED + """
 , per AS (
-  SELECT Platform, Name, sum(Global_Sales) AS global_sales FROM sales GROUP BY Platform, Name
-  HAVING sum(Global_Sales) IS NOT NULL
+  SELECT Platform, Name, sum(Global_Sales) AS global_sales, sum(CAST(Global_Sales AS DECIMAL(38,10))) AS exact
+  FROM sales GROUP BY Platform, Name HAVING sum(Global_Sales) IS NOT NULL
 )
-SELECT * FROM (
-  SELECT *, CAST(rank() OVER (PARTITION BY Platform ORDER BY global_sales DESC) AS INTEGER) AS title_rank FROM per
+SELECT Platform, Name, global_sales, title_rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY Platform ORDER BY exact DESC) AS INTEGER) AS title_rank FROM per
 ) WHERE title_rank <= 5"""
 
 MULTI_PLATFORM_TITLES_SQL = _TYPED + """

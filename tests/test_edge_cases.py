@@ -20,7 +20,7 @@ def test_publisher_tie_goes_to_smallest_name_and_null_last(spark):
     # Made-up records: three publishers with equal EU totals, one of them null.
     rows = [("Beta", 2001, 2.0, 3.0), ("Alpha", 2002, 2.0, 5.0), (None, 2003, 2.0, 1.0)]
     period = sales_in_period(spark.createDataFrame(rows, SALES_SCHEMA))
-    assert [r.Publisher for r in top_eu_publisher(publisher_eu_totals(period)).collect()] == ["Alpha"]
+    assert [r.Publisher for r in top_eu_publisher(period).collect()] == ["Alpha"]
     yearly = top_publisher_yearly_sales(period).collect()
     assert [(r.Publisher, r.Year, r.EU_Total, r.Global_Total) for r in yearly] == [("Alpha", 2002, 2.0, 5.0)]
 
@@ -28,7 +28,7 @@ def test_publisher_tie_goes_to_smallest_name_and_null_last(spark):
 def test_empty_period_gives_no_top_publisher(spark):
     rows = [("Alpha", 1990, 2.0, 3.0), ("Beta", 2001, None, 5.0)]
     period = sales_in_period(spark.createDataFrame(rows, SALES_SCHEMA))
-    assert top_eu_publisher(publisher_eu_totals(period)).count() == 0
+    assert top_eu_publisher(period).count() == 0
     assert top_publisher_yearly_sales(period).count() == 0
 
 

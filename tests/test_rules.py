@@ -122,7 +122,7 @@ def test_sales_job_by_hand(spark):
     assert period.count() == 6
     totals = {r.Publisher: r.Total_EU_Sales for r in publisher_eu_totals(period).collect()}
     assert totals == pytest.approx({"Alpha": 4.754, "Beta": 4.0, None: 0.5, "Gamma, Inc.": 0.125})
-    assert [r.Publisher for r in top_eu_publisher(publisher_eu_totals(period)).collect()] == ["Alpha"]
+    assert [r.Publisher for r in top_eu_publisher(period).collect()] == ["Alpha"]
     yearly = sorted((r.Year, r.EU_Total, r.Global_Total) for r in top_publisher_yearly_sales(period).collect())
     assert yearly == [(2000, 3.75, 7.1), (2009, 1.0, None)]
     null_top = spark.createDataFrame([(None, 2001, 9.0, 9.0), ("Beta", 2001, 1.0, 1.0)], sales.schema)
