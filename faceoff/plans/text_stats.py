@@ -23,21 +23,14 @@ def document_words(docs: DataFrame) -> DataFrame:
 def word_frequencies(docs: DataFrame) -> DataFrame:
     """Per language and word: occurrences, documents containing it, and its share of the language's words.
 
-    Each document yields one row per word occurrence and one more per distinct
-    word it contains, from a single generator, so occurrences and document
-    counts come out of one aggregate and one shuffle.
+    Words are counted per document first; all of a document's words come from
+    the task that read it, so the partial step of that aggregate collapses a
+    document's repeats before they move.  A second aggregate adds the counts
+    per language and word.
     """
-    words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD_PATTERN), 1)
-    tagged = docs.select("lang", words.alias("w")).select(
-        "lang",
-        F.inline(F.concat(
-            F.transform("w", lambda x: F.struct(x.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-            F.transform(F.array_distinct("w"), lambda x: F.struct(x.alias("word"), F.lit(0).alias("occ"),
-                                                                  F.lit(1).alias("doc"))),
-        )),
-    )
-    per_word = tagged.groupBy("lang", "word").agg(
-        F.sum("occ").cast("bigint").alias("occurrences"), F.sum("doc").cast("bigint").alias("documents")
+    per_doc = document_words(docs).groupBy("lang", "word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    per_word = per_doc.groupBy("lang", "word").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents")
     )
     totals = per_word.groupBy(F.col("lang").alias("_lang")).agg(F.sum("occurrences").alias("_total"))
     out = per_word.join(totals, F.col("lang").eqNullSafe(F.col("_lang")))
