@@ -54,13 +54,15 @@ def goal_time() -> Column:
     return F.coalesce(F.col("time"), F.lit(0))
 
 
-def cleaned_label(raw: Column, valid: list[str]) -> Column:
-    """The valid label equal to ``raw`` after trimming and ignoring case, else null."""
-    key = F.lower(F.trim(raw))
+def cleaned_label(raw: Column, column: Column) -> Column:
+    """The valid label of ``column`` equal to ``raw`` once surrounding white space is
+    removed and case ignored, else null.  ``column`` holds the label column's name."""
+    key = F.lower(F.regexp_replace(raw, r"^\s+|\s+$", ""))
     out = None
-    for v in valid:
-        cond = key == F.lit(v.lower())
-        out = F.when(cond, F.lit(v)) if out is None else out.when(cond, F.lit(v))
+    for name, labels in VALID_LABELS.items():
+        for v in labels:
+            cond = (column == F.lit(name)) & (key == F.lit(v.lower()))
+            out = F.when(cond, F.lit(v)) if out is None else out.when(cond, F.lit(v))
     return out
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faceoff.functions.events import VALID_EVENTS, VALID_LABELS, VALID_TEAMS, is_goal
+from faceoff.functions.events import VALID_EVENTS, VALID_LABELS, VALID_TEAMS, cleaned_label, is_goal
 from faceoff.operators.dedup import latest_per_key
 from faceoff.operators.joins import bounded_broadcast
 from faceoff.plans.games import GAMES_SQL, with_games
@@ -57,13 +57,7 @@ def event_label_anomalies(feed: DataFrame) -> DataFrame:
     counted = long.where(F.col("raw_value").isNotNull() & invalid).groupBy("column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    key = F.lower(F.regexp_replace(F.col("raw_value"), r"^\s+|\s+$", ""))
-    cleaned: Column | None = None
-    for c in cols:
-        for v in VALID_LABELS[c]:
-            cond = (F.col("column_name") == c) & (key == v.lower())
-            cleaned = F.when(cond, F.lit(v)) if cleaned is None else cleaned.when(cond, F.lit(v))
-    return counted.withColumn("cleaned", cleaned)
+    return counted.withColumn("cleaned", cleaned_label(F.col("raw_value"), F.col("column_name")))
 
 
 def game_feed_consistency(feed: DataFrame) -> DataFrame:
