@@ -67,3 +67,21 @@ def test_streams_restart_and_match(spark, odd_dir, compact_every):
         final = run(spark, landing, state, compact_every=compact_every)
         sql = GAME_RESULTS_SQL if kind == "games" else REGULAR_SEASON_STANDINGS_DOCUMENTED_SQL
         assert_same_rows(final, duck(odd_dir), sql)
+
+
+def test_one_day_batches_with_restarts(spark, odd_dir):
+    # Three weeks of loads, merged one UTC day per commit, stopped twice on the way.
+    lo, hi = "2016-01-10 00:00:00", "2016-01-31 00:00:00"
+    feed = shots_in(spark, odd_dir, extra=["ingest_ts"]).where(
+        (F.col("ingest_ts") >= F.lit(lo).cast("timestamp")) & (F.col("ingest_ts") < F.lit(hi).cast("timestamp"))
+    )
+    state = _fresh("standings-daily-")
+    merge_standings_incrementally(spark, feed, state, days_per_commit=1, max_commits=3)
+    assert CommitLog(spark, state).latest().number == 2
+    merge_standings_incrementally(spark, feed, state, days_per_commit=1, max_commits=3)
+    final = merge_standings_incrementally(spark, feed, state, days_per_commit=1)
+    days = feed.select(F.to_date("ingest_ts").alias("d")).agg(F.min("d"), F.max("d")).first()
+    latest = CommitLog(spark, state).latest()
+    assert latest.number == (days[1] - days[0]).days and latest.last_batch == days[1].isoformat()
+    window = f"FROM shot_events WHERE ingest_ts >= TIMESTAMPTZ '{lo}+00' AND ingest_ts < TIMESTAMPTZ '{hi}+00'"
+    assert_same_rows(final, duck(odd_dir), REGULAR_SEASON_STANDINGS_SQL.replace("FROM shot_events", window))
