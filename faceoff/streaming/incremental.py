@@ -20,9 +20,11 @@ disappears from the table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faceoff.functions.events import regular_flag
 from faceoff.operators.sides import team_sides
@@ -116,6 +118,14 @@ def _run(feed: DataFrame, log: CommitLog, days_per_commit: int, max_commits: int
 
 
 SEASON_FOLDER = "season_part"
+_SEASON_IN_PATH = re.compile(rf"/{SEASON_FOLDER}=([^/]+)/")
+
+GAME_SCHEMA = T.StructType([
+    T.StructField("season", T.IntegerType()), T.StructField("game_id", T.IntegerType()),
+    T.StructField("homeTeamCode", T.StringType()), T.StructField("awayTeamCode", T.StringType()),
+    T.StructField("isPlayOffGame", T.IntegerType()), T.StructField("homeGoals", T.LongType()),
+    T.StructField("awayGoals", T.LongType()), T.StructField("lastGoalTime", T.IntegerType()),
+])
 
 
 def _season_label() -> Column:
@@ -146,9 +156,11 @@ def _merge_game_step(spark: SparkSession, log: CommitLog, number: int, prev: Com
                      batch: DataFrame, rules: Rules) -> tuple[DataFrame, list[str], dict[str, str], str]:
     """Store the batch's per-game changes and rewrite only the seasons they touch."""
     changes_path = log.new_path("changes", number)
-    write_table(game_results(batch, rules), changes_path)
-    changes = spark.read.parquet(changes_path)
-    labels = [r[0] for r in changes.select(_season_label()).distinct().collect()]
+    write_table(game_results(batch, rules).withColumn(SEASON_FOLDER, _season_label()), changes_path,
+                partition_by=[SEASON_FOLDER])
+    stored = spark.read.schema(GAME_SCHEMA).parquet(changes_path)
+    labels = sorted({m.group(1) for f in stored.inputFiles() if (m := _SEASON_IN_PATH.search(f))})
+    changes = stored.select(*GAME_COLUMNS)
     folders = _season_folders(prev, "games")
     if labels:
         merged = merge_game_batch(read_seasons(spark, folders, labels), changes)
