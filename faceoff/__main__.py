@@ -2,10 +2,12 @@
 
     python -m faceoff league.regular_season_standings /data/league /out/standings
     python -m faceoff reports /data/league /out/league
+    python -m faceoff shot-reports /data/league /out/shots
 
 The query is ``<module>.<function>`` of ``faceoff.jobs``; the result is written
 to the output path, which must not exist yet.  ``reports`` builds the games
-table once and writes every league report below the output path.
+table once and writes every league report below the output path;
+``shot-reports`` does the same with the deduplicated feed and the shot reports.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from faceoff.jobs.reports import build_league_reports
+from faceoff.jobs.reports import build_league_reports, build_shot_reports
 from faceoff.session import build_session
 
 
@@ -40,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.query == "reports":
         build_league_reports(spark, args.data_dir, args.output)
         return
+    if args.query == "shot-reports":
+        build_shot_reports(spark, args.data_dir, args.output)
+        return
     job = resolve(args.query)
     result = job(spark, args.data_dir)
     writer = result.write.mode("errorifexists").format(args.format)

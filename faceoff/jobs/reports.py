@@ -1,10 +1,12 @@
-"""All league reports from one pass over the shot feed.
+"""All league reports, and all shot reports, each from one pass over the shot feed.
 
-The feed is read once to build the games table, which is stored; every report
-then reads the stored games table (about one row per hundred shots) instead of
-the feed.  This is how the league tables are meant to be produced at scale: the
-per-query functions in ``faceoff.jobs.league`` each derive games from the feed
-so that they can run on their own.
+League reports: the feed is read once to build the games table, which is
+stored; every report then reads the stored games table (about one row per
+hundred shots) instead of the feed.  Shot reports: the feed is deduplicated
+once (the costliest shuffle in the library) and stored; every shot report then
+reads the stored current shots.  This is how the reports are meant to be
+produced at scale: the per-query functions in ``faceoff.jobs`` each derive
+their input from the feed so that they can run on their own.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from faceoff.plans import game_flow as GF
 from faceoff.plans import games as G
 from faceoff.plans import models as M
 from faceoff.plans import playoffs as P
+from faceoff.plans import shooting as SH
 from faceoff.plans import standings as S
-from faceoff.plans.feed import games_with_missing_goals
+from faceoff.plans.feed import games_with_missing_goals, shot_feed_dedup
 from faceoff.rules import AS_CODED, DOCUMENTED
-from faceoff.sources.shots import shots_in
-from faceoff.sources.tables import write_and_reload, write_table
+from faceoff.sources.shots import read_full_feed, shots_in
+from faceoff.sources.tables import table_path, write_and_reload, write_table
 from faceoff.sources.teams import teams_in
 
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -70,3 +73,33 @@ def build_league_reports(spark: SparkSession, data_dir: str, output_dir: str,
         write_table(REPORTS[name](games, documented, teams), f"{out}/{name}")
         written[name] = f"{out}/{name}"
     return written
+
+
+# Each shot report takes the current (deduplicated) shots.
+SHOT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "shot_type_conversion": SH.shot_type_conversion,
+    "team_shooting_efficiency": SH.team_shooting_efficiency,
+    "top_goal_scorers": SH.top_goal_scorers,
+    "goalie_save_percentage": SH.goalie_save_percentage,
+    "shot_location_grid": SH.shot_location_grid,
+    "rebound_shots": SH.rebound_shots,
+    "shooter_conversion": SH.shooter_conversion,
+    "goalie_game_log": SH.goalie_game_log,
+}
+
+
+def build_shot_reports(spark: SparkSession, data_dir: str, output_dir: str,
+                       names: list[str] | None = None) -> dict[str, str]:
+    """Store the deduplicated feed and every shot report (or the named ones) under ``output_dir``.
+
+    The stored feed is split by season, so reports limited to some seasons
+    read only their folders.  Returns ``{name: path}`` of what was written.
+    """
+    out = output_dir.rstrip("/")
+    feed = read_full_feed(spark, table_path(data_dir, "shot_events"))
+    current = write_and_reload(shot_feed_dedup(feed), f"{out}/current_shots", partition_by=["season"])
+    written = {"current_shots": f"{out}/current_shots"}
+    for name in names or list(SHOT_REPORTS):
+        write_table(SHOT_REPORTS[name](current), f"{out}/{name}")
+        written[name] = f"{out}/{name}"
+    return written

@@ -30,3 +30,10 @@ def test_cli_builds_all_reports(spark, small_dir):
     main(["reports", small_dir, out])
     assert spark.read.parquet(out + "/games").count() > 0
     assert spark.read.parquet(out + "/regular_season_standings").count() > 0
+
+
+def test_cli_builds_shot_reports(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cli-") + "/shots"
+    main(["shot-reports", small_dir, out])
+    assert spark.read.parquet(out + "/current_shots").count() > 0
+    assert spark.read.parquet(out + "/top_goal_scorers").count() > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from faceoff.jobs import analytics, league, models
-from faceoff.jobs.reports import REPORTS, build_league_reports
+from faceoff.jobs.reports import REPORTS, SHOT_REPORTS, build_league_reports, build_shot_reports
 from faceoff.plans.games import GAME_RESULTS_DOCUMENTED_SQL, documented_games, game_results
 from faceoff.sources.shots import shots_in
 from tests.conftest import assert_same_rows, duck
@@ -46,3 +46,23 @@ def test_reports_equal_per_query_results(spark, odd_dir):
     for name, job in PER_QUERY.items():
         stored = spark.read.parquet(written[name]).collect()
         assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, job(spark, odd_dir).collect()), key=str), name
+
+
+SHOT_PER_QUERY = {
+    "shot_type_conversion": analytics.shot_type_conversion,
+    "team_shooting_efficiency": analytics.team_shooting_efficiency,
+    "top_goal_scorers": analytics.top_goal_scorers,
+    "goalie_save_percentage": analytics.goalie_save_percentage,
+    "shot_location_grid": analytics.shot_location_grid,
+    "rebound_shots": analytics.rebound_shots,
+    "shooter_conversion": analytics.shooter_conversion,
+    "goalie_game_log": analytics.goalie_game_log,
+}
+
+
+def test_shot_reports_equal_per_query_results(spark, odd_dir):
+    assert set(SHOT_PER_QUERY) == set(SHOT_REPORTS)
+    written = build_shot_reports(spark, odd_dir, tempfile.mkdtemp(prefix="shot-reports-"))
+    for name, job in SHOT_PER_QUERY.items():
+        stored = spark.read.parquet(written[name]).collect()
+        assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, job(spark, odd_dir).collect()), key=str), name
