@@ -92,8 +92,11 @@ def late_shot_report(feed: DataFrame, late_after_hours: int = 24) -> DataFrame:
     rows, which a window over the game could not do.
     """
     slim = feed.select("season", "game_id", "ingest_ts")
-    first = slim.groupBy("season", "game_id").agg(F.min("ingest_ts").alias("first_ts"))
-    joined = slim.join(first, ["season", "game_id"])
+    first = slim.groupBy(F.col("season").alias("_s"), F.col("game_id").alias("_g")).agg(
+        F.min("ingest_ts").alias("first_ts")
+    )
+    same_game = slim["season"].eqNullSafe(first["_s"]) & slim["game_id"].eqNullSafe(first["_g"])
+    joined = slim.join(first, same_game)
     late = F.col("ingest_ts") > F.col("first_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
     out = joined.groupBy("season").agg(
         F.count(F.lit(1)).alias("total_rows"), F.count_if(late).alias("late_rows")

@@ -47,3 +47,17 @@ def test_ties_for_best_and_worst_teams(spark):
     worst = worst_regular_teams(regular_season_standings(games))
     assert sorted(r.teamCode for r in worst.collect()) == ["AAA", "BBB"]
     assert [r.teamCode for r in worst_regular_team_of_season(worst, 2021).collect()] == ["AAA"]
+
+
+def test_late_rows_with_missing_keys_form_groups(spark):
+    import datetime as dt
+
+    from faceoff.plans.feed import late_shot_report
+
+    # Made-up loads: one game with a row two days late, and rows whose season or game id is missing.
+    t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(2020, 1, t0), (2020, 1, t0 + dt.timedelta(days=2)), (None, 5, t0), (None, 5, t0 + dt.timedelta(hours=30)),
+            (2020, None, t0)]
+    feed = spark.createDataFrame(rows, "season int, game_id int, ingest_ts timestamp")
+    got = {r.season: (r.total_rows, r.late_rows) for r in late_shot_report(feed).collect()}
+    assert got == {2020: (3, 1), None: (2, 1)}
