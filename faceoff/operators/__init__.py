@@ -1,14 +1,20 @@
 """Relational building blocks shared by several analyses."""
 
 from faceoff.operators.dedup import latest_per_key
+from faceoff.operators.joins import bounded_broadcast
 from faceoff.operators.ranking import competition_rank, first_per_group, ties_at_top, top_k_with_ties
+from faceoff.operators.running import longest_run, running_totals, with_trailing_sum
 from faceoff.operators.sides import team_sides
 
 __all__ = [
+    "bounded_broadcast",
     "competition_rank",
     "first_per_group",
     "latest_per_key",
+    "longest_run",
+    "running_totals",
     "team_sides",
     "ties_at_top",
     "top_k_with_ties",
+    "with_trailing_sum",
 ]
