@@ -29,8 +29,10 @@ def shot_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shot_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feed reduced to the latest version of every shot."""
-    return write_and_reload(FQ.shot_feed_dedup(_full_feed(spark, data_dir)), run_folder(spark, "shots_dedup"))
+    """Store the feed reduced to the latest version of every shot, one folder per season."""
+    feed = _full_feed(spark, data_dir)
+    stored = write_and_reload(FQ.shot_feed_dedup(feed), run_folder(spark, "shots_dedup"), partition_by=["season"])
+    return stored.select(*feed.columns)
 
 
 def split_feed_rows(feed: DataFrame, teams: DataFrame, target_path: str) -> tuple[str, str]:
