@@ -85,3 +85,58 @@ def test_one_day_batches_with_restarts(spark, odd_dir):
     assert latest.number == (days[1] - days[0]).days and latest.last_batch == days[1].isoformat()
     window = f"FROM shot_events WHERE ingest_ts >= TIMESTAMPTZ '{lo}+00' AND ingest_ts < TIMESTAMPTZ '{hi}+00'"
     assert_same_rows(final, duck(odd_dir), REGULAR_SEASON_STANDINGS_SQL.replace("FROM shot_events", window))
+
+
+def test_standings_stream_under_legacy_rules_drops_winless_teams(spark, odd_dir):
+    from faceoff.rules import AS_CODED
+
+    feed = read_full_feed(spark, os.path.join(odd_dir, "shot_events.parquet"))
+    landing, state = _fresh("landing-"), _fresh("stream-")
+    _land(spark, feed, landing, "1900-01-01", "2016-06-01", 2)
+    run_standings_stream(spark, landing, state, rules=AS_CODED, compact_every=2)
+    _land(spark, feed, landing, "2016-06-01", "2100-01-01", 3)
+    final = run_standings_stream(spark, landing, state, rules=AS_CODED, compact_every=2)
+    assert_same_rows(final, duck(odd_dir), REGULAR_SEASON_STANDINGS_SQL)
+
+
+def test_late_goal_deletes_a_lost_last_win(spark):
+    import datetime as dt
+
+    from faceoff.rules import AS_CODED
+    from faceoff.sources.shots import SHOT_FEED_SCHEMA
+
+    # Made-up feed rows: AAA beats BBB in the first file; a late BBB goal in the second file levels the game.
+    def row(shot_id, team, event, t, ts):
+        values = {"shotID": shot_id, "homeTeamCode": "AAA", "awayTeamCode": "BBB", "season": 2021, "isPlayOffGame": 0,
+                  "game_id": 7, "time": t, "team": team, "event": event, "ingest_ts": ts}
+        return tuple(values.get(f.name) for f in SHOT_FEED_SCHEMA.fields)
+
+    t0 = dt.datetime(2021, 11, 1, tzinfo=dt.timezone.utc)
+    landing, state = _fresh("landing-"), _fresh("stream-")
+    first = [row(1, "HOME", "GOAL", 100, t0), row(2, "AWAY", "SHOT", 200, t0)]
+    spark.createDataFrame(first, SHOT_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    before = run_standings_stream(spark, landing, state, rules=AS_CODED)
+    assert [(r.teamCode, r.wins) for r in before.collect()] == [("AAA", 1)]
+    late = [row(3, "AWAY", "GOAL", 300, t0 + dt.timedelta(days=3))]
+    spark.createDataFrame(late, SHOT_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    after = run_standings_stream(spark, landing, state, rules=AS_CODED)
+    assert after.count() == 0
+
+
+def test_merge_deletes_a_lost_last_win(spark):
+    import datetime as dt
+
+    # Made-up feed rows: AAA's only win on day one is levelled by a BBB goal loaded two days later.
+    t0 = dt.datetime(2021, 11, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [
+        (2021, 7, "AAA", "BBB", 0, 100, "HOME", "GOAL", t0),
+        (2021, 7, "AAA", "BBB", 0, 300, "AWAY", "GOAL", t0 + dt.timedelta(days=2)),
+    ]
+    schema = ("season int, game_id int, homeTeamCode string, awayTeamCode string, isPlayOffGame int, time int, "
+              "team string, event string, ingest_ts timestamp")
+    feed = spark.createDataFrame(rows, schema)
+    state = _fresh("merge-delete-")
+    first = merge_standings_incrementally(spark, feed, state, days_per_commit=1, max_commits=1)
+    assert [(r.teamCode, r.wins) for r in first.collect()] == [("AAA", 1)]
+    final = merge_standings_incrementally(spark, feed, state, days_per_commit=1)
+    assert final.count() == 0
