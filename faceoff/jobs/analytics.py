@@ -61,6 +61,10 @@ def overtime_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return GF.overtime_records(_games(spark, data_dir))
 
 
+def late_goal_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GF.late_goal_share(shots_in(spark, data_dir))
+
+
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return GF.comeback_wins(shots_in(spark, data_dir))
 
@@ -101,6 +105,10 @@ def goalie_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.goalie_game_log(current_shots(spark, data_dir, cols))
 
 
+def shooter_goal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.shooter_goal_streaks(current_shots(spark, data_dir, ["season", "game_id", "event", "shooterPlayerId"]))
+
+
 def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.approx_distinct_shooters(shots_in(spark, data_dir, extra=["shooterPlayerId"]))
 

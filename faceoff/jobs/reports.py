@@ -85,6 +85,7 @@ SHOT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "rebound_shots": SH.rebound_shots,
     "shooter_conversion": SH.shooter_conversion,
     "goalie_game_log": SH.goalie_game_log,
+    "shooter_goal_streaks": SH.shooter_goal_streaks,
 }
 
 

@@ -196,8 +196,36 @@ def overtime_records(games: DataFrame, regulation_seconds: int = 3600) -> DataFr
     )
 
 
+def late_goal_share(feed: DataFrame, regulation_seconds: int = 3600, late_seconds: int = 300) -> DataFrame:
+    """Per team and season, goals and the share of them scored in the last minutes of regulation.
+
+    Goals are feed rows with event exactly 'GOAL' on a valid side, repeated rows
+    included as in the games table; late means a time after
+    ``regulation_seconds - late_seconds`` and at most ``regulation_seconds``.
+    """
+    goals = feed.where(is_goal() & has_side()).select(
+        "season",
+        F.when(F.col("team") == "HOME", F.col("homeTeamCode")).otherwise(F.col("awayTeamCode")).alias("teamCode"),
+        F.col("time").between(regulation_seconds - late_seconds + 1, regulation_seconds).alias("late"),
+    )
+    out = goals.groupBy("season", "teamCode").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if(F.col("late")).alias("late_goals")
+    )
+    return out.withColumn("late_share", F.col("late_goals") / F.col("goals"))
+
+
 # Reference SQL (DuckDB).
 
+LATE_GOAL_SHARE_SQL = """
+WITH g AS (
+  SELECT season, CASE WHEN team = 'HOME' THEN homeTeamCode ELSE awayTeamCode END AS teamCode,
+         time BETWEEN 3301 AND 3600 AS late
+  FROM shot_events WHERE event = 'GOAL' AND team IN ('HOME', 'AWAY')
+)
+SELECT season, teamCode, CAST(count(*) AS BIGINT) AS goals, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_goals,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM g GROUP BY season, teamCode"""
+
 OVERTIME_RECORDS_SQL = with_games(
     """
 , late AS (SELECT * FROM games WHERE isPlayOffGame = 0 AND homeGoals <> awayGoals AND lastGoalTime > 3600),

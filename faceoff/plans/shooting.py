@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faceoff.functions.events import defending_team, has_side, is_attempt, is_goal, on_goal, shooting_team
 from faceoff.operators.ranking import top_k_with_ties
-from faceoff.operators.running import running_totals
+from faceoff.operators.running import longest_run, running_totals
 
 
 def shot_type_conversion(shots: DataFrame) -> DataFrame:
@@ -154,6 +154,29 @@ def goalie_game_log(shots: DataFrame, block_size: int = 1024) -> DataFrame:
     )
 
 
+def shooter_goal_streaks(shots: DataFrame, block_size: int = 1024) -> DataFrame:
+    """Per shooter and season: games with an attempt, games with a goal, and the longest
+    run of consecutive such games (in game id order) with at least one goal.
+
+    Attempts are first reduced to one row per shooter and game; the runs are
+    found in blocks of game ids and joined up across blocks, so a shooter who
+    takes a large share of all attempts is not held by one task.
+    """
+    rows = shots.where(is_attempt() & F.col("shooterPlayerId").isNotNull())
+    per_game = rows.groupBy("season", "shooterPlayerId", "game_id").agg(
+        (F.count_if(is_goal()) > 0).cast("int").alias("scored")
+    ).withColumn("_block", F.floor(F.col("game_id") / block_size))
+    runs = longest_run(per_game, ["season", "shooterPlayerId"], "_block", ["game_id"], "scored")
+    scored = per_game.groupBy(F.col("season").alias("_s"), F.col("shooterPlayerId").alias("_p")).agg(
+        F.sum("scored").cast("bigint").alias("goal_games")
+    )
+    same = runs["season"].eqNullSafe(scored["_s"]) & runs["shooterPlayerId"].eqNullSafe(scored["_p"])
+    return runs.join(scored, same).select(
+        "season", "shooterPlayerId", F.col("rows").alias("games"), "goal_games",
+        F.col("longest_run").alias("longest_goal_streak"),
+    )
+
+
 def approx_distinct_shooters(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of different shooters per team and season (HyperLogLog++)."""
     rows = feed.where(has_side() & F.col("shooterPlayerId").isNotNull())
@@ -269,3 +292,17 @@ SELECT season, goalieIdForShot, game_id, shots_faced, goals_against, 1 - goals_a
        1 - sum(goals_against) OVER w / sum(shots_faced) OVER w AS season_save_pct
 FROM g
 WINDOW w AS (PARTITION BY season, goalieIdForShot ORDER BY game_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+SHOOTER_GOAL_STREAKS_SQL = DEDUP_CTE + """
+, g AS (
+  SELECT season, shooterPlayerId, game_id, CASE WHEN count(*) FILTER (WHERE event = 'GOAL') > 0 THEN 1 ELSE 0 END AS s
+  FROM dedup WHERE event IN ('SHOT', 'GOAL', 'MISS') AND shooterPlayerId IS NOT NULL
+  GROUP BY season, shooterPlayerId, game_id
+), r AS (
+  SELECT *, sum(1 - s) OVER (PARTITION BY season, shooterPlayerId ORDER BY game_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM g
+), runs AS (SELECT season, shooterPlayerId, run, count(*) AS n, sum(s) AS goals FROM r GROUP BY ALL)
+SELECT season, shooterPlayerId, CAST(sum(n) AS BIGINT) AS games, CAST(sum(goals) AS BIGINT) AS goal_games,
+       CAST(max(goals) AS INTEGER) AS longest_goal_streak
+FROM runs GROUP BY season, shooterPlayerId"""

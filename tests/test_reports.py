@@ -57,6 +57,7 @@ SHOT_PER_QUERY = {
     "rebound_shots": analytics.rebound_shots,
     "shooter_conversion": analytics.shooter_conversion,
     "goalie_game_log": analytics.goalie_game_log,
+    "shooter_goal_streaks": analytics.shooter_goal_streaks,
 }
 
 

@@ -67,3 +67,12 @@ def test_goalie_log_for_any_block_size(spark, odd_dir, block_size):
 
     shots = current_shots(spark, odd_dir, ["season", "game_id", "event", "goalieIdForShot"])
     assert_same_rows(goalie_game_log(shots, block_size=block_size), duck(odd_dir), GOALIE_GAME_LOG_SQL)
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_shooter_streaks_for_any_block_size(spark, odd_dir, block_size):
+    from faceoff.jobs.analytics import current_shots
+    from faceoff.plans.shooting import SHOOTER_GOAL_STREAKS_SQL, shooter_goal_streaks
+
+    shots = current_shots(spark, odd_dir, ["season", "game_id", "event", "shooterPlayerId"])
+    assert_same_rows(shooter_goal_streaks(shots, block_size=block_size), duck(odd_dir), SHOOTER_GOAL_STREAKS_SQL)
