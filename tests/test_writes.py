@@ -37,3 +37,35 @@ def test_sales_split_is_a_partition_of_the_ledger(spark, odd_dir):
 def test_shuffle_partitions_grow_with_input():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 819200
+
+
+def _logical_plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
+
+
+def test_broadcast_only_within_the_bound(spark, small_dir):
+    from faceoff.operators.joins import bounded_broadcast
+
+    teams = teams_in(spark, small_dir)
+    assert "strategy=broadcast" in _logical_plan(bounded_broadcast(teams, max_rows=1000))
+    assert "strategy=broadcast" not in _logical_plan(bounded_broadcast(teams, max_rows=5))
+
+
+def test_output_folder_follows_the_session_settings(spark):
+    from faceoff.sources.tables import run_folder, shared_folder
+
+    base = shared_folder(spark)
+    assert run_folder(spark, "x").startswith(base + "/faceoff/x/")
+    chosen = tempfile.mkdtemp(prefix="out-")
+    spark.conf.set("faceoff.output.dir", chosen)
+    try:
+        assert shared_folder(spark) == chosen
+    finally:
+        spark.conf.unset("faceoff.output.dir")
+    assert shared_folder(spark) == base
