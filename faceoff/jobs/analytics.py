@@ -109,6 +109,11 @@ def shooter_goal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.shooter_goal_streaks(current_shots(spark, data_dir, ["season", "game_id", "event", "shooterPlayerId"]))
 
 
+def empty_net_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["season", "event", "team", "homeTeamCode", "awayTeamCode", "goalieIdForShot"]
+    return SH.empty_net_goals(current_shots(spark, data_dir, cols))
+
+
 def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.approx_distinct_shooters(shots_in(spark, data_dir, extra=["shooterPlayerId"]))
 

@@ -86,6 +86,7 @@ SHOT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "shooter_conversion": SH.shooter_conversion,
     "goalie_game_log": SH.goalie_game_log,
     "shooter_goal_streaks": SH.shooter_goal_streaks,
+    "empty_net_goals": SH.empty_net_goals,
 }
 
 

@@ -177,6 +177,25 @@ def shooter_goal_streaks(shots: DataFrame, block_size: int = 1024) -> DataFrame:
     )
 
 
+def empty_net_goals(shots: DataFrame) -> DataFrame:
+    """Per team and season, goals scored into an empty net and goals allowed into its own.
+
+    An empty net is a goal with no defending goalie (``goalieIdForShot`` null).
+    """
+    goals = shots.where(is_goal() & has_side() & F.col("goalieIdForShot").isNull())
+    rows = goals.select(
+        "season",
+        F.inline(F.array(
+            F.struct(shooting_team().alias("teamCode"), F.lit(1).alias("f"), F.lit(0).alias("a")),
+            F.struct(defending_team().alias("teamCode"), F.lit(0).alias("f"), F.lit(1).alias("a")),
+        )),
+    )
+    return rows.groupBy("season", "teamCode").agg(
+        F.sum("f").cast("bigint").alias("empty_net_goals_for"),
+        F.sum("a").cast("bigint").alias("empty_net_goals_against"),
+    )
+
+
 def approx_distinct_shooters(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of different shooters per team and season (HyperLogLog++)."""
     rows = feed.where(has_side() & F.col("shooterPlayerId").isNotNull())
@@ -306,3 +325,13 @@ SHOOTER_GOAL_STREAKS_SQL = DEDUP_CTE + """
 SELECT season, shooterPlayerId, CAST(sum(n) AS BIGINT) AS games, CAST(sum(goals) AS BIGINT) AS goal_games,
        CAST(max(goals) AS INTEGER) AS longest_goal_streak
 FROM runs GROUP BY season, shooterPlayerId"""
+
+EMPTY_NET_GOALS_SQL = DEDUP_CTE + """
+, g AS (SELECT * FROM dedup WHERE event = 'GOAL' AND team IN ('HOME', 'AWAY') AND goalieIdForShot IS NULL),
+r AS (
+  SELECT season, CASE WHEN team = 'HOME' THEN homeTeamCode ELSE awayTeamCode END AS teamCode, 1 AS f, 0 AS a FROM g
+  UNION ALL
+  SELECT season, CASE WHEN team = 'HOME' THEN awayTeamCode ELSE homeTeamCode END, 0, 1 FROM g
+)
+SELECT season, teamCode, CAST(sum(f) AS BIGINT) AS empty_net_goals_for, CAST(sum(a) AS BIGINT) AS empty_net_goals_against
+FROM r GROUP BY season, teamCode"""

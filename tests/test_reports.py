@@ -58,6 +58,7 @@ SHOT_PER_QUERY = {
     "shooter_conversion": analytics.shooter_conversion,
     "goalie_game_log": analytics.goalie_game_log,
     "shooter_goal_streaks": analytics.shooter_goal_streaks,
+    "empty_net_goals": analytics.empty_net_goals,
 }
 
 
