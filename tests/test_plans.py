@@ -51,7 +51,9 @@ def test_as_of_cutoff_is_pushed(spark, small_dir):
 @pytest.mark.parametrize("job", [
     league.regular_season_standings_documented, league.best_playoff_teams, league.season_awards,
     analytics.comeback_wins, analytics.top_goal_scorers, analytics.rebound_shots, feed.duplicate_shot_report,
-    sales.publisher_share_by_year, sales.top_titles_per_platform,
+    sales.publisher_share_by_year, sales.top_titles_per_platform, analytics.empty_net_goals,
+    analytics.shooter_goal_streaks, analytics.late_goal_share, analytics.goalie_game_log,
+    analytics.team_form_progression, analytics.longest_winning_streaks,
 ])
 def test_relational_plans_stay_in_the_jvm(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
