@@ -8,14 +8,13 @@ from faceoff.plans import feed as FQ
 from faceoff.plans import game_flow as GF
 from faceoff.plans import games as G
 from faceoff.plans import shooting as SH
-from faceoff.rules import DOCUMENTED
+from faceoff.rules import AS_CODED, DOCUMENTED, Rules
 from faceoff.sources.shots import read_full_feed, shots_in
 from faceoff.sources.tables import table_path
 
 
-def _games(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
-    shots = shots_in(spark, data_dir)
-    return G.game_results(shots, rules) if rules else G.game_results(shots)
+def _games(spark: SparkSession, data_dir: str, rules: Rules = AS_CODED) -> DataFrame:
+    return G.game_results(shots_in(spark, data_dir), rules)
 
 
 def current_shots(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
