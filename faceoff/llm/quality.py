@@ -1,6 +1,6 @@
 """Quality classifier trained by two views that teach each other.
 
-One classifier sees only the text (which words and signs occur), the other only
+One classifier sees only the text (which words and signs occur, how varied the words are, how many capitals), the other only
 what is known about the page (source, language, length).  Both start from the
 labelled documents.  In each round, each labels the unlabelled documents it is
 sure of, and the other learns from these as well.  At the end, labelled documents
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from faceoff.sources.tables import run_folder, write_and_reload
 
-TRAIN_ROWS = 20_000
-WORD_FEATURES = 1 << 15
+TRAIN_ROWS = 10_000
+WORD_FEATURES = 1 << 14
 ROUNDS = 2
 SURE = 0.95
 ACCEPT = 0.5
@@ -54,24 +54,31 @@ class QualityModel:
 def _known(docs: DataFrame) -> DataFrame:
     """The columns that the views read, without nulls."""
     text = F.coalesce("text", F.lit(""))
+    share = lambda part, whole: (part / F.greatest(whole, F.lit(1))).cast("double")
+    left_without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
     return docs.select(
         "doc_id", F.split(F.lower(text), r"\s+|\b").alias("signs"), F.log1p(F.length(text)).alias("length"),
+        share(left_without(r"\P{Lu}+"), F.length(text)).alias("capitals"),
+        share(left_without(r"[\p{L}\s]+"), F.length(text)).alias("other_signs"),
         F.coalesce(F.col("source").cast("string"), F.lit("-")).alias("source"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("-")).alias("lang"))
+        F.coalesce(F.col("lang").cast("string"), F.lit("-")).alias("lang")).withColumn(
+            "variety", share(F.size(F.array_distinct("signs")), F.size("signs")))
 
 
 def _features() -> Pipeline:
     names = ["source", "lang"]
     return Pipeline(stages=[
-        HashingTF(inputCol="signs", outputCol=TEXT, numFeatures=WORD_FEATURES, binary=True),
+        HashingTF(inputCol="signs", outputCol="words", numFeatures=WORD_FEATURES, binary=True),
+        VectorAssembler(inputCols=["words", "variety", "capitals", "other_signs"], outputCol=TEXT),
         StringIndexer(inputCols=names, outputCols=[f"{n}_index" for n in names], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{n}_index" for n in names], outputCols=[f"{n}_group" for n in names], handleInvalid="keep"),
         VectorAssembler(inputCols=["length", *(f"{n}_group" for n in names)], outputCol=PAGE)])
 
 
 def _fit(rows: DataFrame, column: str, penalty: float) -> Model:
-    return LogisticRegression(featuresCol=column, labelCol="good", regParam=penalty, maxIter=40, probabilityCol=f"{column}_p",
-                              rawPredictionCol=f"{column}_raw", predictionCol=f"{column}_is").fit(rows)
+    """A sparse classifier: few of the many words tell anything about quality."""
+    return LogisticRegression(featuresCol=column, labelCol="good", regParam=penalty, elasticNetParam=1.0, maxIter=25,
+                              probabilityCol=f"{column}_p", rawPredictionCol=f"{column}_raw", predictionCol=f"{column}_is").fit(rows)
 
 
 def _chance(model: Model, rows: DataFrame, column: str) -> DataFrame:
@@ -103,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, roun
     seen, unlabelled = rows.where("good is not null and not held"), rows.where("good is null")
     if seen.agg(F.count_distinct("good")).first()[0] < 2:
         seen = rows.where("good is not null")
-    penalties = {TEXT: 0.02, PAGE: 0.01}
+    penalties = {TEXT: 0.003, PAGE: 0.001}
     views = {name: _fit(seen, name, penalty) for name, penalty in penalties.items()}
     for number in range(rounds):
         guessed = _chance(views[PAGE], _chance(views[TEXT], unlabelled, "text_sure"), "page_sure")
