@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -33,6 +33,8 @@ from faceoff.sources.tables import run_folder, write_and_reload
 TRAIN_ROWS = 10_000
 WORD_FEATURES = 1 << 14
 ROUNDS = 2
+TEXT_PENALTY = 0.003
+TEXT_STEPS = 12
 SURE = 0.95
 ACCEPT = 0.5
 TEXT, PAGE = "text", "page"
@@ -75,10 +77,15 @@ def _features() -> Pipeline:
         VectorAssembler(inputCols=["length", *(f"{n}_group" for n in names)], outputCol=PAGE)])
 
 
-def _fit(rows: DataFrame, column: str, penalty: float) -> Model:
-    """A sparse classifier: few of the many words tell anything about quality."""
-    return LogisticRegression(featuresCol=column, labelCol="good", regParam=penalty, elasticNetParam=1.0, maxIter=25,
-                              probabilityCol=f"{column}_p", rawPredictionCol=f"{column}_raw", predictionCol=f"{column}_is").fit(rows)
+def _columns(name: str) -> dict[str, str]:
+    return {"featuresCol": name, "labelCol": "good", "probabilityCol": f"{name}_p", "rawPredictionCol": f"{name}_raw", "predictionCol": f"{name}_is"}
+
+
+def _fit(rows: DataFrame, view: str) -> Model:
+    """Sparse logistic regression for texts, as few of the many words matter; group frequencies for pages."""
+    if view == PAGE:
+        return NaiveBayes(**_columns(view)).fit(rows)
+    return LogisticRegression(**_columns(view), regParam=TEXT_PENALTY, elasticNetParam=1.0, maxIter=TEXT_STEPS).fit(rows)
 
 
 def _chance(model: Model, rows: DataFrame, column: str) -> DataFrame:
@@ -88,7 +95,8 @@ def _chance(model: Model, rows: DataFrame, column: str) -> DataFrame:
 def _margins(views: dict[str, Model], rows: DataFrame) -> DataFrame:
     """The views' log odds as a vector, the input of the calibration."""
     for name, model in views.items():
-        rows = model.transform(rows).withColumn(f"{name}_odds", vector_to_array(F.col(f"{name}_raw"))[1])
+        raw = vector_to_array(F.col(f"{name}_raw"))
+        rows = model.transform(rows).withColumn(f"{name}_odds", raw[1] - raw[0])
     return VectorAssembler(inputCols=[f"{n}_odds" for n in views], outputCol="odds").transform(rows)
 
 
@@ -110,8 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, roun
     seen, unlabelled = rows.where("good is not null and not held"), rows.where("good is null")
     if seen.agg(F.count_distinct("good")).first()[0] < 2:
         seen = rows.where("good is not null")
-    penalties = {TEXT: 0.003, PAGE: 0.001}
-    views = {name: _fit(seen, name, penalty) for name, penalty in penalties.items()}
+    views = {name: _fit(seen, name) for name in (TEXT, PAGE)}
     for number in range(rounds):
         guessed = _chance(views[PAGE], _chance(views[TEXT], unlabelled, "text_sure"), "page_sure")
         guessed = write_and_reload(guessed.select(TEXT, PAGE, "text_sure", "page_sure"), f"{folder}/round_{number}")
@@ -121,11 +128,12 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, roun
             return seen.select(TEXT, PAGE, "good").unionByName(
                 guessed.where((sure >= SURE) | (sure <= 1 - SURE)).select(TEXT, PAGE, F.round(sure).alias("good")))
 
-        views = {TEXT: _fit(taught_by(PAGE), TEXT, penalties[TEXT]), PAGE: _fit(taught_by(TEXT), PAGE, penalties[PAGE])}
+        views = {TEXT: _fit(taught_by(PAGE), TEXT), PAGE: _fit(taught_by(TEXT), PAGE)}
     held = rows.where("good is not null and held")
     if held.agg(F.count_distinct("good")).first()[0] < 2:
         held = rows.where("good is not null")
-    return QualityModel(features, views, _fit(_margins(views, held), "odds", 0.001))
+    joint = LogisticRegression(**_columns("odds"), regParam=0.001, maxIter=10)
+    return QualityModel(features, views, joint.fit(_margins(views, held)))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT, train_rows: int = TRAIN_ROWS) -> DataFrame:
