@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +88,17 @@ class TextEncoder:
             yield b"".join([self.known[p] for p in pieces])
 
 
+@lru_cache(maxsize=2)
+def encoder_for(settings: str) -> TextEncoder:
+    """The encoder of this Python worker, which serves all its tasks and so keeps what it has learnt."""
+    return TextEncoder(settings)
+
+
 def _blocks(settings: str, end_id: int, block_ids: int):
     end = np.asarray([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, encoder = TaskContext.get().partitionId(), TextEncoder(settings)
+        shard, encoder = TaskContext.get().partitionId(), encoder_for(settings)
         waiting, held, pieces, block, total = [], 0, [], 0, 0
 
         def row() -> pa.RecordBatch:
