@@ -18,9 +18,12 @@ input are ignored.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
 REMEMBERED = 500_000
+WORD_START = re.compile(r" (?!\s|\Z)")
 BLOCKS = ("shard int, block int, n_ids int, planes array<binary>, "
           "pieces array<struct<doc_id:bigint,doc_start:bigint,piece:int,length:int,whole:boolean>>")
 
@@ -51,11 +55,12 @@ class TextEncoder:
     """Encodes texts with the tokenizers library and remembers the encodings of their words.
 
     A space followed by another character than white space always starts a new
-    word for the byte-level splitter, so the pieces between such spaces can be
-    encoded one by one.
+    word for the byte-level splitter, so a text can be cut at such spaces and its
+    parts encoded one by one.
     """
 
     def __init__(self, settings: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle threads would only spin on it
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(settings)
@@ -63,29 +68,18 @@ class TextEncoder:
         self.library.no_padding()
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        out = [first] if first else []
-        for word in rest:
-            if word and not word[0].isspace():
-                out.append(" " + word)
-            elif out:
-                out[-1] += " " + word
-            else:
-                out.append(" " + word)
-        return out
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        split = [self.pieces(t) for t in texts]
+        split = [WORD_START.split(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        fresh = list({p for pieces in split for p in pieces} - self.known.keys())
-        for piece, found in zip(fresh, self.library.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[piece] = np.asarray(found.ids, "<u4").tobytes()
-        for pieces in split:
-            yield b"".join([self.known[p] for p in pieces])
+        fresh = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        self.known.update(zip(fresh, self._encoded([" " + word for word in fresh])))
+        for first, words in zip(self._encoded([words[0] for words in split]), split):
+            yield b"".join([first, *map(self.known.__getitem__, words[1:])])
 
 
 @lru_cache(maxsize=2)
