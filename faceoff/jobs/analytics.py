@@ -119,3 +119,13 @@ def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_goal_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.approx_goal_time_quantiles(shots_in(spark, data_dir))
+
+
+def goalie_shot_location_save_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.goalie_shot_location_save_rates(
+        current_shots(spark, data_dir, ["season", "event", "goalieIdForShot", "xCord", "yCord"]))
+
+
+def special_teams_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    shots = current_shots(spark, data_dir, ["season", "event", "team", "homeTeamCode", "awayTeamCode"])
+    return SH.special_teams_records(shots, spark.read.parquet(table_path(data_dir, "shot_manpower")))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faceoff.jobs.analytics import current_shots
 from faceoff.plans import games as G
 from faceoff.plans import playoffs as P
+from faceoff.plans import shooting as SH
 from faceoff.plans import standings as S
 from faceoff.rules import AS_CODED, DOCUMENTED
 from faceoff.sources.shots import shots_in
@@ -58,10 +60,6 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.team_games(_games(spark, data_dir))
 
 
-def team_games_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.team_games_by_union(_games(spark, data_dir))
-
-
 def game_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir)
 
@@ -103,8 +101,7 @@ def team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _points(spark, data_dir)
-    return S.team_losses(S.team_season_totals(points), S.team_wins(points))
+    return S.team_losses(_points(spark, data_dir))
 
 
 def regular_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +114,11 @@ def regular_season_standings_documented(spark: SparkSession, data_dir: str) -> D
     return _standings(spark, data_dir, DOCUMENTED)
 
 
-def standings_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.standings_by_joins(_points(spark, data_dir))
+def team_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    games = _games(spark, data_dir)
+    shots = current_shots(spark, data_dir, ["season", "team", "event", "homeTeamCode", "awayTeamCode"])
+    return S.team_season_profile(S.regular_season_standings(games), P.playoff_records(games),
+                                 SH.team_shooting_efficiency(shots), teams_in(spark, data_dir))
 
 
 def worst_regular_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,15 +69,6 @@ def team_games(games: DataFrame) -> DataFrame:
     return team_sides(games, keep=["season"])
 
 
-def team_games_by_union(games: DataFrame) -> DataFrame:
-    """``team_games`` built as the legacy job built it: a positional ``union`` of the
-    home projection and the away projection, so the away rows take the home rows'
-    column names.  Plans two passes over ``games``; ``team_games`` plans one."""
-    home = games.selectExpr("season", "homeTeamCode AS teamCode", "homeGoals AS goalsFor", "awayGoals AS goalsAgainst")
-    away = games.selectExpr("season", "awayTeamCode", "awayGoals", "homeGoals")
-    return home.union(away)
-
-
 def game_results_as_of(shots: DataFrame, cutoff: dt.datetime, rules: Rules = AS_CODED) -> DataFrame:
     """Game results over only the rows loaded at or before ``cutoff``.
 

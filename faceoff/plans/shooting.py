@@ -9,7 +9,7 @@ group, so a group's values are never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faceoff.functions.events import defending_team, has_side, is_attempt, is_goal, on_goal, shooting_team
@@ -69,20 +69,58 @@ def goalie_save_percentage(shots: DataFrame) -> DataFrame:
     return out.withColumn("save_pct", 1 - F.col("goals_against") / F.col("shots_faced"))
 
 
+def attack_position() -> tuple[Column, Column]:
+    """Where a shot was taken, every attack mirrored to one end."""
+    return F.abs("xCord"), F.when(F.col("xCord") < 0, -F.col("yCord")).otherwise(F.col("yCord"))
+
+
+def located(shots: DataFrame) -> DataFrame:
+    return shots.where(F.col("xCord").isNotNull() & F.col("yCord").isNotNull())
+
+
+def grid_cell(cell_feet: int) -> list[Column]:
+    return [F.floor(c / cell_feet).cast("int").alias(name) for name, c in zip(("cell_x", "cell_y"), attack_position())]
+
+
 def shot_location_grid(shots: DataFrame, cell_feet: int = 10) -> DataFrame:
     """Attempts and goals on a grid of ``cell_feet`` squares, every attack mirrored to one end."""
-    located = shots.where(is_attempt() & F.col("xCord").isNotNull() & F.col("yCord").isNotNull())
-    x = F.abs(F.col("xCord"))
-    y = F.when(F.col("xCord") < 0, -F.col("yCord")).otherwise(F.col("yCord"))
-    cells = located.select(
-        F.floor(x / cell_feet).cast("int").alias("cell_x"),
-        F.floor(y / cell_feet).cast("int").alias("cell_y"),
-        is_goal().alias("goal"),
-    )
+    cells = located(shots.where(is_attempt())).select(*grid_cell(cell_feet), is_goal().alias("goal"))
     out = cells.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("attempts"), F.count_if("goal").alias("goals"))
     return out.withColumn("goal_rate", F.col("goals") / F.col("attempts"))
 
 
+def goalie_shot_location_save_rates(shots: DataFrame, cell_feet: int = 10) -> DataFrame:
+    """Each goalie's save percentage per season and grid cell, beside that of all goalies.
+
+    The league figure is a window over one row per goalie, never over shots.
+    """
+    faced = located(shots.where(F.col("goalieIdForShot").isNotNull() & on_goal()))
+    cells = faced.select("season", "goalieIdForShot", *grid_cell(cell_feet), is_goal().alias("goal"))
+    per = cells.groupBy("season", "goalieIdForShot", "cell_x", "cell_y").agg(
+        F.count(F.lit(1)).alias("shots_faced"), F.count_if("goal").alias("goals_against"))
+    league = Window.partitionBy("season", "cell_x", "cell_y")
+    return per.withColumn("save_pct", 1 - F.col("goals_against") / F.col("shots_faced")).withColumn(
+        "league_save_pct", 1 - F.sum("goals_against").over(league) / F.sum("shots_faced").over(league))
+
+
+def special_teams_records(shots: DataFrame, manpower: DataFrame) -> DataFrame:
+    """Goals and attempts with more or fewer skaters than the other side, per team and season."""
+    known = manpower.where(F.col("homeSkaters").isNotNull() & F.col("awaySkaters").isNotNull())
+    attempts = shots.where(is_attempt() & has_side()).join(known, "shotID")
+    more = F.when(F.col("team") == "HOME", 1).otherwise(-1) * (F.col("homeSkaters") - F.col("awaySkaters"))
+    sides = attempts.select("season", is_goal().alias("goal"), more.alias("more"), F.inline(F.array(
+        F.struct(shooting_team().alias("teamCode"), F.lit(True).alias("own")),
+        F.struct(defending_team().alias("teamCode"), F.lit(False).alias("own")))))
+    own, power = F.col("own"), F.col("more") > 0
+    out = sides.groupBy("season", "teamCode").agg(
+        F.count_if(own & power).alias("pp_attempts"), F.count_if(own & power & F.col("goal")).alias("pp_goals"),
+        F.count_if(own & (F.col("more") < 0) & F.col("goal")).alias("sh_goals"),
+        F.count_if(~own & power).alias("pp_attempts_against"),
+        F.count_if(~own & power & F.col("goal")).alias("pp_goals_against"))
+    return out.withColumn("pp_goal_rate", F.try_divide("pp_goals", "pp_attempts")).withColumn(
+        "pk_rate", 1 - F.try_divide("pp_goals_against", "pp_attempts_against"))
+
+
 def rebound_shots(shots: DataFrame, window_seconds: int = 3) -> DataFrame:
     """Attempts within ``window_seconds`` of the same side's previous attempt in a game.
 
@@ -266,6 +304,35 @@ SELECT season, goalieIdForShot, CAST(count(*) AS BIGINT) AS shots_faced,
        1 - count(*) FILTER (WHERE event = 'GOAL') / count(*) AS save_pct
 FROM dedup WHERE goalieIdForShot IS NOT NULL AND event IN ('SHOT', 'GOAL') GROUP BY season, goalieIdForShot"""
 
+GOALIE_SHOT_LOCATION_SAVE_RATES_SQL = DEDUP_CTE + """
+, c AS (
+  SELECT season, goalieIdForShot, CAST(floor(abs(xCord) / 10) AS INTEGER) AS cell_x,
+         CAST(floor(yCord * CASE WHEN xCord < 0 THEN -1 ELSE 1 END / 10) AS INTEGER) AS cell_y,
+         CASE WHEN event = 'GOAL' THEN 1 ELSE 0 END AS goal
+  FROM dedup WHERE event IN ('SHOT', 'GOAL') AND goalieIdForShot IS NOT NULL AND xCord IS NOT NULL AND yCord IS NOT NULL
+), league AS (SELECT season, cell_x, cell_y, 1 - avg(goal) AS league_save_pct FROM c GROUP BY ALL)
+SELECT season, goalieIdForShot, cell_x, cell_y, count(*) AS shots_faced, CAST(sum(goal) AS BIGINT) AS goals_against,
+       1 - avg(goal) AS save_pct, any_value(league_save_pct) AS league_save_pct
+FROM c JOIN league USING (season, cell_x, cell_y) GROUP BY season, goalieIdForShot, cell_x, cell_y"""
+
+SPECIAL_TEAMS_RECORDS_SQL = DEDUP_CTE + """
+, a AS (
+  SELECT season, event = 'GOAL' AS goal, team = 'HOME' AS home, homeTeamCode, awayTeamCode,
+         CASE WHEN team = 'HOME' THEN homeSkaters - awaySkaters ELSE awaySkaters - homeSkaters END AS more
+  FROM dedup JOIN shot_manpower USING (shotID)
+  WHERE event IN ('SHOT', 'GOAL', 'MISS') AND team IN ('HOME', 'AWAY') AND homeSkaters + awaySkaters IS NOT NULL
+), s AS (
+  SELECT season, homeTeamCode AS teamCode, home AS own, goal, more FROM a
+  UNION ALL SELECT season, awayTeamCode, NOT home, goal, more FROM a
+), r AS (
+  SELECT season, teamCode, count(*) FILTER (own AND more > 0) AS pp_attempts,
+         count(*) FILTER (own AND more > 0 AND goal) AS pp_goals, count(*) FILTER (own AND more < 0 AND goal) AS sh_goals,
+         count(*) FILTER (NOT own AND more > 0) AS pp_attempts_against,
+         count(*) FILTER (NOT own AND more > 0 AND goal) AS pp_goals_against
+  FROM s GROUP BY season, teamCode
+)
+SELECT *, pp_goals / nullif(pp_attempts, 0) AS pp_goal_rate, 1 - pp_goals_against / nullif(pp_attempts_against, 0) AS pk_rate FROM r"""
+
 SHOT_LOCATION_GRID_SQL = DEDUP_CTE + """
 , c AS (
   SELECT CAST(floor(abs(xCord) / 10) AS INTEGER) AS cell_x,

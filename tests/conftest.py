@@ -58,7 +58,7 @@ def odd_dir() -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for name in ("shot_events", "game_sales", "teams", "documents"):
+    for name in ("shot_events", "shot_manpower", "game_sales", "teams", "documents"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -10,10 +10,7 @@ from faceoff.plans.sales import publisher_eu_totals, sales_in_period, top_eu_pub
 from faceoff.plans.standings import (
     game_points,
     regular_season_standings,
-    standings_by_joins,
     team_losses,
-    team_season_totals,
-    team_wins,
     worst_regular_teams,
 )
 from faceoff.rules import AS_CODED, DOCUMENTED
@@ -101,10 +98,8 @@ def test_standings_and_worst_teams(shots):
     assert worst == {(2021, "AAA"), (2021, "BBB"), (2022, "BBB")}
 
 
-def test_join_formulation_and_null_losses(shots):
-    points = game_points(game_results(shots))
-    assert sorted(standings_by_joins(points).collect()) == sorted(regular_season_standings(game_results(shots)).collect())
-    losses = team_losses(team_season_totals(points), team_wins(points)).collect()
+def test_losses_of_teams_without_a_win_have_no_code(shots):
+    losses = team_losses(game_points(game_results(shots))).collect()
     assert [(r.season, r.teamCode, r.totalLosses) for r in losses if r.teamCode is None] == [(2022, None, 4)]
 
 
