@@ -57,7 +57,7 @@ def goal_time() -> Column:
 def cleaned_label(raw: Column, column: Column) -> Column:
     """The valid label of ``column`` equal to ``raw`` once surrounding white space is
     removed and case ignored, else null.  ``column`` holds the label column's name."""
-    key = F.lower(F.regexp_replace(raw, r"^\s+|\s+$", ""))
+    key = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
     out = None
     for name, labels in VALID_LABELS.items():
         for v in labels:

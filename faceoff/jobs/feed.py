@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,18 +80,15 @@ def team_code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the feed and of the games, playoff and standings tables."""
-    shots = shots_in(spark, data_dir)
-    games = G.game_results(shots)
-    parts = [
-        ("shots", shots),
-        ("games", games),
-        ("playoffs", P.playoff_records(games)),
-        ("standings", S.regular_season_standings(games)),
-    ]
-    counted = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count")
-               for n, df in parts]
-    out = counted[0]
-    for df in counted[1:]:
-        out = out.unionByName(df)
-    return out
+    """Row counts of the feed and of the games, playoff and standings tables.
+
+    The feed is read once, into stored games that know their number of shots.
+    """
+    games = write_and_reload(G.game_results(shots_in(spark, data_dir), more={"shots": F.count(F.lit(1))}),
+                             run_folder(spark, "counted_games"))
+    rows = F.count(F.lit(1))
+    counts = {"shots": games.agg(F.coalesce(F.sum("shots"), F.lit(0)).alias("row_count")),
+              "games": games.agg(rows.alias("row_count")),
+              "playoffs": P.playoff_records(games).agg(rows.alias("row_count")),
+              "standings": S.regular_season_standings(games).agg(rows.alias("row_count"))}
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("relation"), "row_count") for name, df in counts.items()])

@@ -10,12 +10,13 @@ recomputing the dedup.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faceoff.jobs.analytics import current_shots
 from faceoff.plans import games as G
 from faceoff.plans import models as M
 from faceoff.sources.shots import shots_in
-from faceoff.sources.tables import run_folder, write_and_reload
+from faceoff.sources.tables import run_folder, write_and_reload, write_table
 
 XG_COLUMNS = ["season", "event", "shotType", "shotDistance", "shotAngle", "team", "homeTeamCode", "awayTeamCode"]
 FIRST_SCORED_SEASON = 2021
@@ -36,14 +37,25 @@ def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score_xg(spark, data_dir).select("shotID", "season", "xg")
 
 
-def team_expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.team_expected_goals(_train_and_score_xg(spark, data_dir))
+def team_expected_goals(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+    """Expected and scored goals per team; ``scored`` names stored scores of an earlier run to use instead of training."""
+    return M.team_expected_goals(spark.read.parquet(scored) if scored else _train_and_score_xg(spark, data_dir))
+
+
+def shot_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shooting zones, store every attempt with its zone and report how often each zone scores."""
+    folder = run_folder(spark, "shot_zones")
+    attempts = write_and_reload(M.placed_attempts(current_shots(spark, data_dir, ["event", "xCord", "yCord"])), f"{folder}/attempts")
+    labelled = M.label_zones(attempts)
+    zones = write_and_reload(M.zone_report(labelled), f"{folder}/zones")
+    write_table(labelled.join(F.broadcast(zones.select("cluster", "zone")), "cluster").drop("cluster"), f"{folder}/labelled")
+    return zones.drop("cluster")
 
 
 def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-win probability of every regular game from 2021 on, learned from earlier seasons."""
-    features = M.game_outcome_features(G.game_results(shots_in(spark, data_dir)))
     folder = run_folder(spark, "game_outcome")
+    features = write_and_reload(M.game_outcome_features(G.game_results(shots_in(spark, data_dir))), f"{folder}/features")
     model = M.train_game_outcome_model(features, FIRST_SCORED_SEASON - 1)
     model.write().save(f"{folder}/model")
     scored = M.score_game_outcomes(model, features.where(features["season"] >= FIRST_SCORED_SEASON))

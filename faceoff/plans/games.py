@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.functions.events import goal_time, is_goal
@@ -26,18 +26,19 @@ from faceoff.sources.shots import GAME_KEY
 GAME_COLUMNS = GAME_KEY + ["homeGoals", "awayGoals", "lastGoalTime"]
 
 
-def game_results(shots: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
-    """One row per game: goals of each side and the second of the last goal."""
+def game_results(shots: DataFrame, rules: Rules = AS_CODED, more: dict[str, Column] | None = None) -> DataFrame:
+    """One row per game: goals of each side, the second of the last goal, and ``more`` named aggregates."""
     games = shots.groupBy(*GAME_KEY).agg(
         F.count_if(is_goal() & (F.col("team") == "HOME")).alias("homeGoals"),
         F.count_if(is_goal() & (F.col("team") == "AWAY")).alias("awayGoals"),
         F.max(F.when(is_goal(), goal_time())).alias("lastGoalTime"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
     if rules.goalless_last_goal_time is not None:
         games = games.withColumn(
             "lastGoalTime", F.coalesce(F.col("lastGoalTime"), F.lit(rules.goalless_last_goal_time))
         )
-    return games.select(*GAME_COLUMNS)
+    return games.select(*GAME_COLUMNS, *(more or {}))
 
 
 def documented_games(games: DataFrame, goalless_last_goal_time: int = 0) -> DataFrame:

@@ -13,14 +13,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faceoff.functions.events import is_attempt, is_goal, regular_flag
 from faceoff.operators.running import running_totals
 from faceoff.operators.sides import team_sides
+from faceoff.plans.shooting import attack_position, located
 
 # ---------------------------------------------------------------- expected goals
 
@@ -213,6 +215,8 @@ def fit_bradley_terry(pairs: pd.DataFrame, tol: float = 1e-12, max_iter: int = 1
             s = new
             if done:
                 break
+        else:
+            raise RuntimeError(f"the strengths of season {season} did not settle in {max_iter} steps")
         strength = s
     return pd.DataFrame({
         "season": season, "teamCode": teams, "games": games.astype("int64"), "wins": w.astype("int64"),
@@ -226,3 +230,45 @@ def bradley_terry_strength(games: DataFrame) -> DataFrame:
         return fit_bradley_terry(pairs)
 
     return win_matrix(games).groupBy("season").applyInPandas(fit, BT_SCHEMA)
+
+
+# ---------------------------------------------------------------- shooting zones
+
+ZONES = 8
+ZONE_STARTS = 5
+
+
+def placed_attempts(shots: DataFrame) -> DataFrame:
+    """Attempts with known coordinates as ``shotID``, ``x``, ``y`` (every attack mirrored to one end) and ``goal``."""
+    x, y = attack_position()
+    return located(shots.where(is_attempt())).select("shotID", x.alias("x"), y.alias("y"), is_goal().alias("goal"))
+
+
+def label_zones(attempts: DataFrame, zones: int = ZONES, starts: int = ZONE_STARTS) -> DataFrame:
+    """``attempts`` with the ``cluster`` of their position and its centre, by the best of several K-Means runs.
+
+    Runs work on distinct positions weighted by their attempts.  With no more
+    positions than ``zones``, each position is its own cluster.
+    """
+    spots = attempts.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    if spots.limit(zones + 1).count() <= zones:
+        alone = spots.select("x", "y", (F.row_number().over(Window.orderBy("x", "y")) - 1).alias("cluster"),  # few rows
+                             F.col("x").alias("center_x"), F.col("y").alias("center_y"))
+        return attempts.join(F.broadcast(alone), ["x", "y"])
+    place = VectorAssembler(inputCols=["x", "y"], outputCol="place")
+    spots = place.transform(spots).cache()
+    runs = [KMeans(k=zones, seed=seed, maxIter=100, tol=0.01, featuresCol="place", predictionCol="cluster", weightCol="n").fit(spots)
+            for seed in range(starts)]
+    spots.unpersist()
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    centres = F.array(*[F.struct(F.lit(float(x)).alias("center_x"), F.lit(float(y)).alias("center_y")) for x, y in best.clusterCenters()])
+    return best.transform(place.transform(attempts)).drop("place").select("*", F.get(centres, F.col("cluster")).alias("c")).select(
+        *attempts.columns, "cluster", "c.center_x", "c.center_y")
+
+
+def zone_report(labelled: DataFrame) -> DataFrame:
+    """Attempts and goals per cluster; ``zone`` numbers the clusters from 0 by falling goal rate."""
+    out = labelled.groupBy("cluster", "center_x", "center_y").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("goal").alias("goals")).withColumn("goal_rate", F.col("goals") / F.col("attempts"))
+    by_rate = Window.orderBy(F.col("goal_rate").desc(), "cluster")  # one row per cluster
+    return out.select("cluster", (F.row_number().over(by_rate) - 1).alias("zone"), "center_x", "center_y", "attempts", "goals", "goal_rate")

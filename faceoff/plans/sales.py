@@ -129,8 +129,9 @@ def multi_platform_titles(sales: DataFrame, min_platforms: int = 3) -> DataFrame
 
 
 def publisher_normal_form(c: Column) -> Column:
-    """Trimmed, inner white space collapsed to one space, lower-cased."""
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+    """Trimmed, inner white space collapsed to one space, and case folded (``ß`` equals ``SS``)."""
+    folded = F.regexp_replace(F.upper(c), r"(?U)^\s+|\s+$", "")  # Spark drops an upper right inside a lower
+    return F.lower(F.regexp_replace(folded, r"(?U)\s+", " "))
 
 
 def publisher_name_variants(sales: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def validation_reason(min_year: int = 1970, max_year: int = 2030, tolerance: flo
     mismatch = F.abs(F.round(F.col("Global_Sales") - region_sum, 9)) > tolerance
     return (
         F.when(F.col("Year").isNull() | ~F.col("Year").between(min_year, max_year), "bad year")
-        .when(F.col("Publisher").isNull() | F.col("Publisher").rlike(r"^\s*$"), "no publisher")
+        .when(F.col("Publisher").isNull() | F.col("Publisher").rlike(r"(?U)^\s*$"), "no publisher")
         .when(any_null, "missing sales")
         .when(any_negative, "negative sales")
         .when(mismatch, "total mismatch")

@@ -2,7 +2,7 @@
 
 The ledger is read either from its Parquet table or from a headed CSV file.  The
 CSV reader declares the schema up front, so Spark never makes an extra pass over
-the file to infer types, and checks that the header names match it.  ``Year``
+the file to infer types, and finds columns by their header names.  ``Year``
 arrives as text ('N/A' for unknown years) and is turned into an integer with
 ``try_cast``, so text that is not an integer becomes null instead of failing the
 job under ANSI mode.
@@ -55,20 +55,15 @@ def sales_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed, RFC 4180 style CSV ledger into the typed table.
 
-    Fields are bound to the declared schema and Spark verifies that the header
-    names agree with it.  Text is kept byte for byte, surrounding spaces
+    Columns may come in any order and others may stand between them; a missing
+    one raises an error.  Types are declared, not inferred.  Text is kept byte for byte, surrounding spaces
     included; an empty field is null.
     """
-    raw = (
-        spark.read.schema(SALES_FILE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return typed_sales(raw)
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    header = reader.csv(path).columns  # reads the first line only
+    missing = [c for c in SALES_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"the sales file has no column {', '.join(missing)}")
+    schema = T.StructType([SALES_FILE_SCHEMA[c] if c in SALES_COLUMNS else T.StructField(c, T.StringType()) for c in header])
+    return typed_sales(reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path))

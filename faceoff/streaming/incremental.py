@@ -20,7 +20,6 @@ disappears from the table.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +117,6 @@ def _run(feed: DataFrame, log: CommitLog, days_per_commit: int, max_commits: int
 
 
 SEASON_FOLDER = "season_part"
-_SEASON_IN_PATH = re.compile(rf"/{SEASON_FOLDER}=([^/]+)/")
 
 GAME_SCHEMA = T.StructType([
     T.StructField("season", T.IntegerType()), T.StructField("game_id", T.IntegerType()),
@@ -159,7 +157,7 @@ def _merge_game_step(spark: SparkSession, log: CommitLog, number: int, prev: Com
     write_table(game_results(batch, rules).withColumn(SEASON_FOLDER, _season_label()), changes_path,
                 partition_by=[SEASON_FOLDER])
     stored = spark.read.schema(GAME_SCHEMA).parquet(changes_path)
-    labels = sorted({m.group(1) for f in stored.inputFiles() if (m := _SEASON_IN_PATH.search(f))})
+    labels = sorted(row[0] for row in stored.select(_season_label()).distinct().collect())
     changes = stored.select(*GAME_COLUMNS)
     folders = _season_folders(prev, "games")
     if labels:

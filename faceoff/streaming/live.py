@@ -4,12 +4,13 @@ The feed is read as a stream of Parquet files from a landing folder.  Games are
 a stateful streaming aggregation keyed by game; no watermark is set, because a
 shot can arrive days after its game and none may be dropped as late.  Spark's
 checkpoint holds the aggregation state and the progress through the landing
-folder, so a restarted query resumes exactly where it stopped.
+folder, so a restarted query resumes exactly where it stopped.  State lives in
+RocksDB, outside the executors' heap, because games never expire.
 
 Each micro-batch's updated rows go to a change log (``ChangeLog``): one folder
 per batch id, split by season and written with ``overwrite`` so that a batch
 replayed after a failure replaces its own output instead of adding to it, and
-compacted into a snapshot every few batches.  The current table is the newest
+compacted into a snapshot every few batches.  Files without rows are harmless.  The current table is the newest
 row per key across the snapshot and the later batches.  Standings are
 refreshed in the same batch for every team-season whose games changed, from
 the current games; a team-season that no longer has a row under the rules gets
@@ -41,6 +42,11 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 COMPACT_EVERY = 20
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+GAME_LOG = ("season int, game_id int, homeTeamCode string, awayTeamCode string, isPlayOffGame int, "
+            "homeGoals long, awayGoals long, lastGoalTime int")
+STANDINGS_LOG = ("season int, teamCode string, games long, wins long, losses long, goalsScored long, "
+                 "goalsConceded long, points long, deleted boolean")
 
 
 class ChangeLog:
@@ -54,10 +60,11 @@ class ChangeLog:
     length of the stream.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
+        self.schema = schema
         self.compact_every = compact_every
         self.snapshots = CommitLog(spark, f"{self.root}_snapshots")
 
@@ -67,15 +74,15 @@ class ChangeLog:
             self._compact(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id={batch_id}").drop("batch_id")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batch_id}")
 
     def current(self, seasons: list | None = None) -> DataFrame:
         """The newest row of every key, optionally only for ``seasons`` (prunes season folders)."""
         snapshot = self.snapshots.latest()
-        log = self.spark.read.parquet(self.root)
+        log = self.spark.read.schema(f"{self.schema}, batch_id long").parquet(self.root)
         if snapshot is not None:
             log = log.where(F.col("batch_id") > snapshot.number)
-            base = self.spark.read.parquet(snapshot.paths["snapshot"]).withColumn(
+            base = self.spark.read.schema(self.schema).parquet(snapshot.paths["snapshot"]).withColumn(
                 "batch_id", F.lit(snapshot.number).cast(log.schema["batch_id"].dataType)
             )
             log = log.unionByName(base)
@@ -94,23 +101,23 @@ class ChangeLog:
         self.snapshots.commit(batch_id, {"snapshot": path}, str(batch_id))
 
 
+def _start(games: DataFrame, sink, state_root: str, available_now: bool) -> StreamingQuery:
+    games.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = games.writeStream.outputMode("update").option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(sink)
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start()
+
+
 def start_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = AS_CODED,
                        files_per_batch: int = 1, available_now: bool = True,
                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the games stream; its change log is ``state_root/games``."""
     games = game_results(read_feed_stream(spark, landing_dir, files_per_batch), rules)
-    log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, compact_every)
+    log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, GAME_LOG, compact_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
 
-    writer = (
-        games.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(sink)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(games, sink, state_root, available_now)
 
 
 def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = DOCUMENTED,
@@ -118,8 +125,8 @@ def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: st
                            compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the live standings; change logs are ``state_root/games`` and ``state_root/standings``."""
     games = game_results(read_feed_stream(spark, landing_dir, files_per_batch), rules)
-    games_log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, compact_every)
-    standings_log = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"], compact_every)
+    games_log = ChangeLog(spark, f"{state_root}/games", GAME_KEY, GAME_LOG, compact_every)
+    standings_log = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"], STANDINGS_LOG, compact_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         games_log.write(batch, batch_id)
@@ -130,13 +137,7 @@ def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: st
         rows = touched.join(fresh, ["season", "teamCode"], "left").withColumn("deleted", F.col("games").isNull())
         standings_log.write(rows, batch_id)
 
-    writer = (
-        games.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(sink)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(games, sink, state_root, available_now)
 
 
 def run_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = AS_CODED,
@@ -144,7 +145,7 @@ def run_games_stream(spark: SparkSession, landing_dir: str, state_root: str, rul
     """Process everything in the landing folder, then return the current games."""
     start_games_stream(spark, landing_dir, state_root, rules, files_per_batch,
                        compact_every=compact_every).awaitTermination()
-    return ChangeLog(spark, f"{state_root}/games", GAME_KEY).current().select(*GAME_COLUMNS)
+    return ChangeLog(spark, f"{state_root}/games", GAME_KEY, GAME_LOG).current().select(*GAME_COLUMNS)
 
 
 def run_standings_stream(spark: SparkSession, landing_dir: str, state_root: str, rules: Rules = DOCUMENTED,
@@ -152,5 +153,5 @@ def run_standings_stream(spark: SparkSession, landing_dir: str, state_root: str,
     """Process everything in the landing folder, then return the current standings."""
     start_standings_stream(spark, landing_dir, state_root, rules, files_per_batch,
                            compact_every=compact_every).awaitTermination()
-    rows = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"]).current()
+    rows = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"], STANDINGS_LOG).current()
     return rows.where(~F.col("deleted")).select(*STANDINGS_COLUMNS)

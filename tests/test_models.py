@@ -71,3 +71,18 @@ def test_bradley_terry_score_equations(spark, large_dir):
             other = np.where(mine.winner == team, mine.loser, mine.winner)
             expected = sum(n * s[team] / (s[team] + s[o]) for n, o in zip(mine.n, other))
             assert abs(expected - wins) < 1e-6
+
+
+def test_shooting_zones(spark):
+    from faceoff.plans.models import label_zones, zone_report
+
+    # Made-up attempts: eight tight groups, then only three positions.
+    rng = np.random.default_rng(1)
+    rows = [(i, float(i % 8 * 50 + rng.normal()), float(rng.normal()), i % 8 < 2) for i in range(400)]
+    attempts = spark.createDataFrame(rows, "shotID long, x double, y double, goal boolean")
+    zones = zone_report(label_zones(attempts)).orderBy("zone").collect()
+    assert [z.zone for z in zones] == list(range(8)) and [z.attempts for z in zones] == [50] * 8
+    assert [z.goal_rate for z in zones] == [1.0] * 2 + [0.0] * 6
+    few = spark.createDataFrame([(i, float(i % 3), 0.0, i % 3 == 2) for i in range(9)], attempts.schema)
+    assert sorted((z.center_x, z.attempts, z.goals) for z in zone_report(label_zones(few)).collect()) == [(0, 3, 0), (1, 3, 0), (2, 3, 3)]
+    assert zone_report(label_zones(attempts.limit(0))).count() == 0

@@ -122,3 +122,16 @@ def test_sales_job_by_hand(spark):
     assert yearly == [(2000, 3.75, 7.1), (2009, 1.0, None)]
     null_top = spark.createDataFrame([(None, 2001, 9.0, 9.0), ("Beta", 2001, 1.0, 1.0)], sales.schema)
     assert top_publisher_yearly_sales(sales_in_period(null_top)).count() == 0
+
+
+def test_names_and_labels_ignore_any_white_space_and_case(spark):
+    # Made-up spellings; \u00a0 and \u2003 are white space outside ASCII.
+    from faceoff.plans.feed import event_label_anomalies
+    from faceoff.plans.sales import publisher_name_variants
+
+    names = ["Straße", "STRASSE", "Foo", "Foo\u00a0", "Bar  Inc", "bar\u2003inc", "Alone"]
+    found = publisher_name_variants(spark.createDataFrame([(n,) for n in names], "Publisher string")).collect()
+    assert {r.normal_form: r.variants for r in found} == {
+        "strasse": ["STRASSE", "Straße"], "foo": ["Foo", "Foo\u00a0"], "bar inc": ["Bar  Inc", "bar\u2003inc"]}
+    feed = spark.createDataFrame([("goal\u00a0", "HOME", "HOMEZONE")], "event string, team string, location string")
+    assert [(r.raw_value, r.cleaned) for r in event_label_anomalies(feed).collect()] == [("goal\u00a0", "GOAL")]

@@ -69,3 +69,17 @@ def test_sales_csv_quoting_and_nulls(spark):
     assert rows[2].Name == 'Say "hi"' and rows[2].Year is None and rows[2].Publisher == " Acme "
     assert rows[2].NA_Sales is None and rows[2].Global_Sales is None and rows[2].EU_Sales == 0.25
     assert rows[3].Name == "Ölfa" and rows[3].Publisher is None
+
+
+def test_sales_csv_columns_are_found_by_name(spark):
+    # Made-up ledger lines with Rank last and a column that the ledger does not know.
+    folder = tempfile.mkdtemp(prefix="ledger-")
+    with open(os.path.join(folder, "ledger.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Name,Note,Platform,Year,Genre,Publisher,EU_Sales,NA_Sales,JP_Sales,Other_Sales,Global_Sales,Rank\n"
+                 "Alpha,x,P1,2001,Action,Acme,2.0,1.0,0.0,0.5,3.5,7\n")
+    row = read_sales_csv(spark, folder).first()
+    assert (row.Rank, row.Name, row.NA_Sales, row.EU_Sales) == (7, "Alpha", 1.0, 2.0)
+    with open(os.path.join(folder, "ledger.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Name,Rank\nAlpha,7\n")
+    with pytest.raises(ValueError, match="no column"):
+        read_sales_csv(spark, folder)

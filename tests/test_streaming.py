@@ -140,3 +140,24 @@ def test_merge_deletes_a_lost_last_win(spark):
     assert [(r.teamCode, r.wins) for r in first.collect()] == [("AAA", 1)]
     final = merge_standings_incrementally(spark, feed, state, days_per_commit=1)
     assert final.count() == 0
+
+
+def test_streams_survive_files_without_rows(spark, odd_dir):
+    feed = read_full_feed(spark, os.path.join(odd_dir, "shot_events.parquet")).where("season = 2021")
+    landing, state = _fresh("landing-"), _fresh("stream-")
+    feed.limit(0).coalesce(1).write.mode("append").parquet(landing)
+    assert run_standings_stream(spark, landing, state).count() == 0
+    feed.coalesce(1).write.mode("append").parquet(landing)
+    window = REGULAR_SEASON_STANDINGS_DOCUMENTED_SQL.replace("FROM shot_events", "FROM shot_events WHERE season = 2021")
+    assert_same_rows(run_standings_stream(spark, landing, state), duck(odd_dir), window)
+
+
+def test_games_merge_one_day_batches_with_a_stop(spark, odd_dir):
+    lo, hi = "2016-01-10 00:00:00", "2016-01-17 00:00:00"
+    feed = shots_in(spark, odd_dir, extra=["ingest_ts"]).where(
+        (F.col("ingest_ts") >= F.lit(lo).cast("timestamp")) & (F.col("ingest_ts") < F.lit(hi).cast("timestamp")))
+    state = _fresh("games-one-day-")
+    merge_games_incrementally(spark, feed, state, max_commits=2)
+    assert CommitLog(spark, state).latest().number == 1
+    window = f"FROM shot_events WHERE ingest_ts >= TIMESTAMPTZ '{lo}+00' AND ingest_ts < TIMESTAMPTZ '{hi}+00'"
+    assert_same_rows(merge_games_incrementally(spark, feed, state), duck(odd_dir), GAME_RESULTS_SQL.replace("FROM shot_events", window))

@@ -69,3 +69,30 @@ def test_output_folder_follows_the_session_settings(spark):
     finally:
         spark.conf.unset("faceoff.output.dir")
     assert shared_folder(spark) == base
+
+
+def test_clusters_need_a_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from faceoff.sources.tables import shared_folder
+
+    def session(**settings):
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+
+    local = {"spark.master": "local[2]", "spark.sql.warehouse.dir": "/w"}
+    assert shared_folder(session(**local)) == "/w"
+    with pytest.raises(ValueError, match="shared output folder"):
+        shared_folder(session(**{**local, "spark.master": "yarn"}))
+
+
+def test_partitioned_tables_have_few_files(spark):
+    from pathlib import Path
+
+    from faceoff.sources.tables import write_table
+
+    path = tempfile.mkdtemp(prefix="files-") + "/t"
+    write_table(spark.range(0, 4000, 1, 16).withColumn("season", F.col("id") % 12), path, partition_by=["season"])
+    assert len(list(Path(path).glob("season=*/*.parquet"))) == 12
+    assert spark.read.parquet(path).count() == 4000
