@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faceoff.llm.normalise import once
 from faceoff.operators.joins import bounded_broadcast
 
 # Short notices under which texts and programs are commonly published.
@@ -41,32 +42,45 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "licence string, text string")
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of ``text``, in lower case and without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def words_of(text: Column) -> Column:
+    """The words of ``text``, in lower case and without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
     return F.when(F.size(words) > 1, F.array_distinct(F.zip_with(
         F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
         lambda a, b: F.concat_ws(" ", a, b)))).otherwise(F.array().cast("array<string>"))
 
 
+def passages(text: Column, longest: int) -> Column:
+    """Each line of ``text``, and all of it, with its word pairs, where these may number 1 to ``longest``.
+
+    n different words form at least n - 1 different pairs, so wordier passages are dropped before pairing.
+    """
+    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.struct(line.alias("notice"), words_of(line).alias("words")))
+    whole = lambda found: F.struct(text.alias("notice"), F.flatten(found["words"]).alias("words"))
+    every = once(lines, lambda found: F.when(F.size(found) > 1, F.concat(found, F.array(whole(found)))).otherwise(found))
+    fitting = F.filter(every, lambda p: (F.size(p["words"]) > 1) & (F.size(F.array_distinct(p["words"])) <= longest + 1))
+    return F.transform(fitting, lambda p: F.struct(p["notice"].alias("notice"), word_pairs(p["words"]).alias("pairs")))
+
+
 def find_licences(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   similarity: float = 0.8) -> DataFrame:
     """One row per document and licence found in it: ``doc_id``, ``licence``, ``similarity`` and the ``notice`` found."""
     ratio = (2 - similarity) / similarity
-    pairs = templates.select("licence", word_pairs(F.col("text")).alias("template")).where(F.size("template") > 0)
+    pairs = (templates.select("licence", words_of(F.col("text")).alias("words"))
+             .select("licence", word_pairs(F.col("words")).alias("template")).where(F.size("template") > 0))
     size = F.size("template")
     pairs = pairs.withColumn("n_pairs", F.explode(F.sequence(F.ceil(size / ratio - 1e-9).cast("int"), F.floor(size * ratio + 1e-9).cast("int"))))
     longest = pairs.agg(F.max("n_pairs")).first()[0] or 0
-    text = F.col(text_col)
-    # A line of n distinct pairs can repeat words, so only lines that are too short are left out before pairing.
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                        F.explode(F.array_distinct(F.concat(F.split(text, r"[\r\n]+"), F.array(text)))).alias("line"))
-    candidates = (lines.where(F.length("line") >= 3).withColumn("pairs", word_pairs(F.col("line")))
-                  .withColumn("n_pairs", F.size("pairs")).where(F.col("n_pairs").between(1, longest)))
+    candidates = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                              F.explode(passages(F.col(text_col), longest)).alias("passage"))
+                  .select("row", "doc_id", "passage.*").withColumn("n_pairs", F.size("pairs")))
     shared = F.size(F.array_intersect("pairs", "template"))
     dice = 2.0 * shared / (F.size("pairs") + F.size("template"))
     return (candidates.join(bounded_broadcast(pairs), "n_pairs").withColumn("similarity", dice)
             .where(F.col("similarity") >= similarity).groupBy("row", "doc_id", "licence")
-            .agg(F.max(F.struct("similarity", F.trim("line").alias("notice"))).alias("best"))
+            .agg(F.max(F.struct("similarity", F.trim("notice").alias("notice"))).alias("best"))
             .select("doc_id", "licence", "best.similarity", "best.notice"))
-
