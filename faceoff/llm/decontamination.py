@@ -4,8 +4,8 @@ A leak is a passage as long as a benchmark item whose five-word shingles agree
 with the item's: the sum of the smaller counts of each shingle, divided by the sum
 of the larger ones, reaches ``similarity``.
 
-Windows of the items' own lengths are laid at every stretch of a text that has
-any shingle in common with the benchmark (elsewhere the similarity is zero).  Each
+Windows as long as an item are laid at every stretch of a text that has any
+shingle in common with items of that length (elsewhere the similarity is zero).  Each
 window gets a 64-bit SimHash of its words.  Fingerprints are matched by four
 16-bit blocks: items are listed under every value within two bits of each of their
 blocks, so any two fingerprints that differ in at most 11 bits meet under one
@@ -24,6 +24,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faceoff.llm.normalise import once
 from faceoff.operators.joins import bounded_broadcast
 from faceoff.sources.tables import run_folder, write_and_reload
 
@@ -95,30 +96,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
              .select("item_id", F.size("item_words").alias("n_words"), shingles(F.col("item_words")).alias("item_shingles"),
                      simhash(F.col("item_words")).alias("item_print")))
     items = write_and_reload(items, f"{folder}/items")
-    lengths = sorted(r[0] for r in items.select("n_words").distinct().collect())  # bounded by the longest item
-    if not lengths:
-        lengths = [SHINGLE]
-    known = items.select(F.explode("item_shingles").alias("shingle")).distinct()
+    known = items.select(F.explode("item_shingles").alias("shingle"), "n_words").distinct()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where("doc_id is not null")
     placed = texts.select("doc_id", "text_key", words(F.col("text")).alias("words"))
     placed = placed.select("doc_id", "text_key", F.posexplode(shingles(F.col("words"))).alias("place", "shingle"))
-    hits = (placed.join(bounded_broadcast(known), "shingle").groupBy("doc_id", "text_key")
-            .agg(F.collect_set("place").alias("places")))
+    hits = (placed.join(bounded_broadcast(known), "shingle").groupBy("doc_id", "text_key", "n_words")
+            .agg(F.collect_set("place").alias("places"))
+            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("n_words", "places")).alias("shared")))
+    hits = write_and_reload(hits, f"{folder}/hits")  # of known size, so a few hits are joined without moving the texts
     touched = write_and_reload(
         texts.join(hits, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-        .select("doc_id", "text_key", words(F.col("text")).alias("words"), "places"), f"{folder}/touched")
-
-    firsts = F.array_except("places", F.transform("places", lambda p: p + 1))
-    ends = F.transform(F.array_except("places", F.transform("places", lambda p: p - 1)), lambda p: p + SHINGLE)
-    sizes = F.array(*map(F.lit, lengths))
-    spans = F.flatten(F.transform(sizes, lambda n: F.concat(
-        F.transform(firsts, lambda p: F.struct(p.alias("start"), n.alias("n"))),
-        F.transform(ends, lambda e: F.struct(F.greatest(e - n, F.lit(0)).alias("start"), n.alias("n"))))))
-    windows = (touched.select("doc_id", "text_key", "words", F.explode(F.array_distinct(spans)).alias("span"))
+        .select("doc_id", "text_key", words(F.col("text")).alias("words"), "shared"), f"{folder}/touched")
+
+    def spans(shared: Column) -> Column:
+        """Windows of one length that begin or end with a stretch of neighbouring places."""
+        places, n = shared["places"], shared["n_words"]
+        firsts = F.array_except(places, F.transform(places, lambda p: p + 1))
+        lasts = F.array_except(places, F.transform(places, lambda p: p - 1))
+        return F.transform(F.array_union(firsts, F.transform(lasts, lambda p: F.greatest(p + SHINGLE - n, F.lit(0)))),
+                           lambda start: F.struct(start.alias("start"), n.alias("n")))
+
+    windows = (touched.select("doc_id", "text_key", "words", F.explode(F.flatten(F.transform("shared", spans))).alias("span"))
                .where(F.col("span.start") + F.col("span.n") <= F.size("words"))
                .select("doc_id", "text_key", "span.start", F.col("span.n").alias("n_words"),
-                       simhash(F.slice("words", F.col("span.start") + 1, F.col("span.n"))).alias("print")))
+                       once(F.slice("words", F.col("span.start") + 1, F.col("span.n")), lambda w: simhash(w)).alias("print")))
     block = lambda b, v: F.struct(F.lit(b).alias("block"), v.alias("value"))
     windows = windows.select("*", F.explode(F.array(*[block(b, v) for b, v in enumerate(_block_values(F.col("print")))])).alias("key"))
     masks = F.array(*map(F.lit, _near_values()))
@@ -128,9 +130,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     near = (windows.join(listed, ["n_words", "key"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("doc_id", "text_key", "start", "n_words", "item_id").distinct())
-    verified = (near.join(items.select("item_id", "item_shingles"), "item_id").join(touched.drop("places"), ["doc_id", "text_key"])
-                .withColumn("found", shingles(F.slice("words", F.col("start") + 1, F.col("n_words"))))
-                .withColumn("similarity", similarity_of(F.col("found"), F.col("item_shingles")))
+    verified = (near.join(items.select("item_id", "item_shingles"), "item_id").join(touched.drop("shared"), ["doc_id", "text_key"])
+                .withColumn("similarity", once(
+                    once(F.slice("words", F.col("start") + 1, F.col("n_words")), lambda w: shingles(w)),
+                    lambda found: similarity_of(found, F.col("item_shingles"))))
                 .where(F.col("similarity") >= similarity))
     return (verified.groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best"))
