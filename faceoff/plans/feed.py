@@ -47,7 +47,8 @@ def duplicate_shot_report(feed: DataFrame) -> DataFrame:
 def event_label_anomalies(feed: DataFrame) -> DataFrame:
     """Label values that are not exactly valid, with the valid label they clean up to."""
     cols = list(VALID_LABELS)
-    long = feed.select(
+    misspelt = F.greatest(*[~F.col(c).isin(*VALID_LABELS[c]) for c in cols])  # nulls are skipped
+    long = feed.where(misspelt).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in cols]))
     )
     invalid = None
