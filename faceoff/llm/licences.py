@@ -19,6 +19,8 @@ templates.  Repeated rows give repeated matches.  Other columns are ignored.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,21 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("all-rights-reserved", "Copyright. All rights reserved."),
+    ("all-rights-reserved", "All rights reserved."),
 ]
+# Whole licences and their standard file headers, in files named after the licence and the kind of text.
+TEXTS = Path(__file__).parent / "licence_texts"
 
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in templates: ``licence`` and ``text``."""
-    return spark.createDataFrame(NOTICES, "licence string, text string")
+    texts = [(file.name.split("_")[0], file.read_text("utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + texts, "licence string, text string")
 
 
 def words_of(text: Column) -> Column:
