@@ -4,9 +4,10 @@ A leak is a passage as long as a benchmark item whose five-word shingles agree
 with the item's: the sum of the smaller counts of each shingle, divided by the sum
 of the larger ones, reaches ``similarity``.
 
-Windows as long as an item are laid at every stretch of a text that has any
-shingle in common with items of that length (elsewhere the similarity is zero).  Each
-window gets a 64-bit SimHash of its words.  Fingerprints are matched by four
+Windows as long as an item are laid at every place of a text whose shingle occurs in
+items of that length, if enough such places follow to reach ``similarity``.  No passage
+is lost by this: one that starts before its first shared shingle is no more similar
+than the one that starts there.  Windows end with the text at the latest.  Each window gets a 64-bit SimHash of its words.  Fingerprints are matched by four
 16-bit blocks: items are listed under every value within two bits of each of their
 blocks, so any two fingerprints that differ in at most 11 bits meet under one
 block at least.  Pairs within that radius are then compared exactly.
@@ -110,15 +111,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         .select("doc_id", "text_key", words(F.col("text")).alias("words"), "shared"), f"{folder}/touched")
 
     def spans(shared: Column) -> Column:
-        """Windows of one length that begin or end with a stretch of neighbouring places."""
-        places, n = shared["places"], shared["n_words"]
-        firsts = F.array_except(places, F.transform(places, lambda p: p + 1))
-        lasts = F.array_except(places, F.transform(places, lambda p: p - 1))
-        return F.transform(F.array_union(firsts, F.transform(lasts, lambda p: F.greatest(p + SHINGLE - n, F.lit(0)))),
-                           lambda start: F.struct(start.alias("start"), n.alias("n")))
+        """Windows of one length that start at a shared place and hold enough of them."""
+        n = shared["n_words"]
+        least = F.ceil((n - (SHINGLE - 1)) * similarity - 1e-9).cast("int")
+        return once(F.array_sort(shared["places"]), lambda places: F.transform(
+            F.filter(places, lambda p, i: F.get(places, i + least - 1) <= p + n - SHINGLE),
+            lambda start: F.struct(start.alias("start"), n.alias("n"))))
 
     windows = (touched.select("doc_id", "text_key", "words", F.explode(F.flatten(F.transform("shared", spans))).alias("span"))
-               .where(F.col("span.start") + F.col("span.n") <= F.size("words"))
                .select("doc_id", "text_key", "span.start", F.col("span.n").alias("n_words"),
                        once(F.slice("words", F.col("span.start") + 1, F.col("span.n")), lambda w: simhash(w)).alias("print")))
     block = lambda b, v: F.struct(F.lit(b).alias("block"), v.alias("value"))
@@ -129,12 +129,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         around(b, v) for b, v in enumerate(_block_values(F.col("item_print")))]))).alias("key"))
     near = (windows.join(listed, ["n_words", "key"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("doc_id", "text_key", "start", "n_words", "item_id").distinct())
+            .groupBy("doc_id", "text_key", "item_id", "n_words").agg(F.collect_set("start").alias("starts")))
+
+    def compared(start: Column) -> Column:
+        passage = F.slice("words", start + 1, F.col("n_words"))
+        return F.struct(once(once(passage, lambda w: shingles(w)), lambda found: similarity_of(found, F.col("item_shingles"))).alias("similarity"),
+                        (-start).alias("before"), F.size(passage).alias("n_words"))
+
     verified = (near.join(items.select("item_id", "item_shingles"), "item_id").join(touched.drop("shared"), ["doc_id", "text_key"])
-                .withColumn("similarity", once(
-                    once(F.slice("words", F.col("start") + 1, F.col("n_words")), lambda w: shingles(w)),
-                    lambda found: similarity_of(found, F.col("item_shingles"))))
-                .where(F.col("similarity") >= similarity))
-    return (verified.groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best"))
+                .select("doc_id", "item_id", F.array_max(F.transform("starts", compared)).alias("found")))
+    return (verified.groupBy("doc_id", "item_id").agg(F.max("found").alias("best")).where(F.col("best.similarity") >= similarity)
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start_word"), "best.n_words"))
