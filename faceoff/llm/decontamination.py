@@ -8,8 +8,8 @@ Windows as long as an item are laid at every place of a text whose shingle occur
 items of that length, if enough such places follow to reach ``similarity``.  No passage
 is lost by this: one that starts before its first shared shingle is no more similar
 than the one that starts there.  Windows end with the text at the latest.  Each window gets a 64-bit SimHash of its words.  Fingerprints are matched by four
-16-bit blocks: items are listed under every value within two bits of each of their
-blocks, so any two fingerprints that differ in at most 11 bits meet under one
+16-bit blocks: items are listed under every value within three bits of each of their
+blocks, so any two fingerprints that differ in at most 15 bits meet under one
 block at least.  Pairs within that radius are then compared exactly.
 
 All steps are Spark expressions and joins.  Words are compared in lower case and
@@ -32,7 +32,7 @@ from faceoff.sources.tables import run_folder, write_and_reload
 SHINGLE = 5
 BLOCK_BITS = 16
 BLOCKS = 64 // BLOCK_BITS
-BITS_PER_BLOCK = 2  # so the radius is 4 * (2 + 1) - 1 = 11
+BITS_PER_BLOCK = 3  # so the radius is 4 * (3 + 1) - 1 = 15
 RADIUS = BLOCKS * (BITS_PER_BLOCK + 1) - 1
 LANES = 0x0001000100010001  # one counter of 16 bits for every 16th bit
 
