@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faceoff.llm import (decontamination, digest_index, licences, ngram_join, quality, secrets, substring_dedup, token_files,
-                         url_rules, word_bpe)
-from faceoff.sources.tables import run_folder, table_path
+from faceoff.llm import (centroids, decontamination, digest_index, licences, main_text, merkle, ngram_join, quality, secrets,
+                         substring_dedup, token_files, url_rules, word_bpe)
+from faceoff.sources.tables import run_folder, table_path, write_and_reload
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -91,3 +91,36 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     index = digest_index.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", run_folder(spark, "text_digests"))
     index.add(docs)
     return index.judge(docs)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a hash tree of the collection, and whether its present state agrees with the root.
+
+    A seventh of the documents is checked with a changed number of characters, so that the check has something to find.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*fields[:3], F.col("n_chars").cast("long") + 1, fields[4]]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = documents(spark, data_dir).select("doc_id", "lang", merkle.leaf_digest(*fields).alias("leaf"),
+                                               F.when(tampered, merkle.leaf_digest(*changed)).alias("changed_leaf"))
+    manifest = merkle.build_manifest(leaves, "lang", "doc_id")
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle.witness_digest(F.col("witness")).alias("proof_sha256"),
+                           merkle.folded(F.coalesce("changed_leaf", "leaf"), F.col("witness")).alias("folded_root")
+                           ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    return main_text.with_main_text(pages, text_col="text").select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every complete embedding of 64 components, after five rounds with 40 centroids."""
+    found = centroids.cluster_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), length=64, clusters=40, rounds=5)
+    found = write_and_reload(found, f"{run_folder(spark, 'vector_clusters')}/clusters")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row per cluster
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
