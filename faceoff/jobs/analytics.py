@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faceoff.plans import feed as FQ
+from faceoff.plans import forecasts as FC
 from faceoff.plans import game_flow as GF
+from faceoff.plans import game_history as GH
 from faceoff.plans import games as G
+from faceoff.plans import players as PL
 from faceoff.plans import shooting as SH
 from faceoff.rules import AS_CODED, DOCUMENTED, Rules
 from faceoff.sources.shots import read_full_feed, shots_in
-from faceoff.sources.tables import table_path
+from faceoff.sources.tables import run_folder, table_path, write_and_reload
 
 
 def _games(spark: SparkSession, data_dir: str, rules: Rules = AS_CODED) -> DataFrame:
@@ -129,3 +132,45 @@ def goalie_shot_location_save_rates(spark: SparkSession, data_dir: str) -> DataF
 def special_teams_records(spark: SparkSession, data_dir: str) -> DataFrame:
     shots = current_shots(spark, data_dir, ["season", "event", "team", "homeTeamCode", "awayTeamCode"])
     return SH.special_teams_records(shots, spark.read.parquet(table_path(data_dir, "shot_manpower")))
+
+
+def game_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GH.game_score_history(shots_in(spark, data_dir, extra=["ingest_ts"]))
+
+
+def missing_goal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [*FC.GAME, "isPlayOffGame", "event", "team", "homeTeamGoals", "awayTeamGoals", "homeTeamWon"]
+    return GH.missing_goal_recovery(current_shots(spark, data_dir, cols))
+
+
+def similar_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
+    profiles = PL.shooter_profiles(current_shots(spark, data_dir, ["event", "shooterPlayerId", "xCord", "yCord"]))
+    profiles = write_and_reload(profiles, run_folder(spark, "shooter_profiles"))
+    return PL.similar_shooters(profiles, profiles.select("player").distinct().count())
+
+
+def final_standings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.final_standings_forecast(FC.games_in_halves(_games(spark, data_dir)))
+
+
+def season_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    halves = write_and_reload(FC.games_in_halves(_games(spark, data_dir)), run_folder(spark, "season_halves"))
+    return FC.season_title_odds(halves)
+
+
+def win_rate_by_minute_and_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.win_rate_by_minute_and_lead(current_shots(spark, data_dir, [*FC.GAME, "isPlayOffGame", "event", "team", "time"]))
+
+
+def goal_win_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    shots = current_shots(spark, data_dir, [*FC.GAME, "isPlayOffGame", "event", "team", "time", "shooterPlayerId"])
+    return FC.goal_win_value(shots, win_rate_by_minute_and_lead(spark, data_dir))
+
+
+def score_adjusted_shot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["season", "event", "team", "homeTeamCode", "awayTeamCode", "homeTeamGoals", "awayTeamGoals"]
+    return PL.score_adjusted_shot_share(current_shots(spark, data_dir, cols))
+
+
+def rink_adjusted_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.rink_adjusted_distances(current_shots(spark, data_dir, ["season", "event", "homeTeamCode", "shotDistance"]))
