@@ -21,9 +21,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faceoff.llm.byte_letters import BYTE_LETTERS, LETTERS
+
+
 BLOCK_IDS = 1 << 16
-REMEMBERED = 500_000
-WORD_START = re.compile(r" (?!\s|\Z)")
+REMEMBERED = 400_000
+WORD_START = re.compile(r"(?= (?!\s|\Z))")
+COMMON = re.compile(rf"[\n -~{LETTERS}]*")
+# How byte-level vocabularies cut texts, for common characters.
+PARTS = re.compile(rf" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
 BLOCKS = ("shard int, block int, n_ids int, planes array<binary>, "
           "pieces array<struct<doc_id:bigint,doc_start:bigint,piece:int,length:int,whole:boolean>>")
 
@@ -52,11 +59,13 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizers library and remembers the encodings of their words.
+    """Encodes texts with the tokenizers library and remembers the encodings of their parts.
 
-    A space followed by another character than white space always starts a new
-    word for the byte-level splitter, so a text can be cut at such spaces and its
-    parts encoded one by one.
+    The byte-level splitter cuts a text into words, numbers, punctuation and white space and
+    encodes each part by itself.  For texts of common characters the same cuts are made here,
+    and only parts not met before are given to the library's model.  A space followed by
+    another character than white space always starts a new part, so other texts are cut there,
+    and only words with uncommon characters are encoded by the whole library.
     """
 
     def __init__(self, settings: str):
@@ -66,20 +75,41 @@ class TextEncoder:
         self.library = Tokenizer.from_str(settings)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [WORD_START.split(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        fresh = [word for word in set(chain.from_iterable(split)) if word not in self.known]
-        self.known.update(zip(fresh, self._encoded([" " + word for word in fresh])))
-        for first, words in zip(self._encoded([words[0] for words in split]), split):
-            yield b"".join([first, *map(self.known.__getitem__, words[1:])])
+        self.older: dict[str, bytes] = {}
+
+    def _is_common(self, text: str) -> bool:
+        return COMMON.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def _uncommon_parts(self, text: str) -> Iterator[str]:
+        for word in WORD_START.split(text):
+            if self._is_common(word):
+                yield from PARTS.findall(word)
+            else:
+                if word not in self.known:
+                    self.known[word] = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+                yield word
+
+    def _learn(self, part: str) -> bytes:
+        """Remember a part of common characters."""
+        ids = self.older.pop(part, None)
+        if ids is None:
+            letters = charmap_decode(part.encode(), "strict", BYTE_LETTERS)[0]
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        self.known[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as 32-bit integers."""
+        if len(self.known) > REMEMBERED:  # forget what was not used since the memory was last full
+            self.known, self.older = {}, self.known
+        parts = PARTS.findall(text) if self._is_common(text) else list(self._uncommon_parts(text))
+        found = list(map(self.known.get, parts))
+        if None in found:
+            found = [self.known.get(part) or self._learn(part) if ids is None else ids for part, ids in zip(parts, found)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
@@ -105,21 +135,19 @@ def _blocks(settings: str, end_id: int, block_ids: int):
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int32()),
                             ("planes", pa.list_(pa.binary())), ("pieces", pa.list_(piece_type))])
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
-                    ids, start, piece, done = ids + end, total, 0, 0
-                    total += len(ids) // 4
-                    while done < len(ids):
-                        taken = min(len(ids) - done, 4 * (block_ids - held))
-                        waiting.append(ids[done:done + taken])
-                        pieces.append({"doc_id": doc, "doc_start": start, "piece": piece, "length": taken // 4,
-                                       "whole": taken == len(ids)})
-                        done, piece, held = done + taken, piece + 1, held + taken // 4
-                        if held == block_ids:
-                            yield row()
-                            waiting, held, pieces, block = [], 0, [], block + 1
+            for doc, text in zip(*batch.columns):
+                ids = encoder.encode(text.as_py() or "") + end
+                start, piece, done = total, 0, 0
+                total += len(ids) // 4
+                while done < len(ids):
+                    taken = min(len(ids) - done, 4 * (block_ids - held))
+                    waiting.append(ids[done:done + taken])
+                    pieces.append({"doc_id": doc.as_py(), "doc_start": start, "piece": piece, "length": taken // 4,
+                                   "whole": taken == len(ids)})
+                    done, piece, held = done + taken, piece + 1, held + taken // 4
+                    if held == block_ids:
+                        yield row()
+                        waiting, held, pieces, block = [], 0, [], block + 1
         if held:
             yield row()
 

@@ -66,8 +66,8 @@ def test_pieces_encode_like_whole_texts(library):
     with open(queries.vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
     tokenizer, texts = library("byte_bpe_50k.json"), ODD + random_texts(6)
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_planes_round_trip():
