@@ -54,6 +54,11 @@ def goal_time() -> Column:
     return F.coalesce(F.col("time"), F.lit(0))
 
 
+def utc_day(timestamp: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def cleaned_label(raw: Column, column: Column) -> Column:
     """The valid label of ``column`` equal to ``raw`` once surrounding white space is
     removed and case ignored, else null.  ``column`` holds the label column's name."""

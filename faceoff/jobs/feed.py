@@ -92,3 +92,7 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               "playoffs": P.playoff_records(games).agg(rows.alias("row_count")),
               "standings": S.regular_season_standings(games).agg(rows.alias("row_count"))}
     return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("relation"), "row_count") for name, df in counts.items()])
+
+
+def shot_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FQ.shot_feed_profile(_full_feed(spark, data_dir))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faceoff.plans import ledger as L
 from faceoff.plans import sales as S
 from faceoff.sources.sales import read_sales_csv, sales_in
-from faceoff.sources.tables import run_folder, write_table
+from faceoff.sources.tables import run_folder, write_and_reload, write_table
 
 
 def sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def multi_platform_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.publisher_name_variants(sales_in(spark, data_dir))
+    return L.publisher_name_variants(sales_in(spark, data_dir))
 
 
 def approx_eu_sales_median_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,12 @@ def sales_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "sales_validation")
     split_sales_records(sales_in(spark, data_dir), target)
     return spark.read.parquet(target).select("Rank", "reason")
+
+
+def sales_ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger with unified publishers and without re-listed copies."""
+    return write_and_reload(L.sales_ledger_cleanup(sales_in(spark, data_dir)), run_folder(spark, "clean_ledger"))
+
+
+def franchise_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.franchise_sales(sales_ledger_cleanup(spark, data_dir))

@@ -14,3 +14,7 @@ def text_word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.language_summary(documents_in(spark, data_dir))
+
+
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.document_keywords(documents_in(spark, data_dir))

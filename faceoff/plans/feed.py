@@ -16,7 +16,7 @@ from faceoff.functions.events import VALID_EVENTS, VALID_LABELS, VALID_TEAMS, cl
 from faceoff.operators.dedup import latest_per_key
 from faceoff.operators.joins import bounded_broadcast
 from faceoff.plans.games import GAMES_SQL, with_games
-from faceoff.sources.shots import GAME_KEY
+from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
 
 
 def shot_feed_dedup(feed: DataFrame) -> DataFrame:
@@ -175,6 +175,20 @@ def team_code_validation(feed: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def shot_feed_profile(feed: DataFrame) -> DataFrame:
+    """Rows, nulls and exact distinct values of every column in every season.
+
+    Each row is unfolded into its columns' values, which tasks count before anything
+    moves: a column with few values costs a few rows per task.
+    """
+    exact = {"timestamp": F.unix_micros, "double": lambda c: F.col(c) + F.lit(0.0)}  # adding zero makes -0.0 and 0.0 one value
+    values = [F.struct(F.lit(name).alias("column_name"), exact.get(kind, F.col)(name).cast("string").alias("value")) for name, kind in feed.dtypes]
+    counts = feed.select("season", F.inline(F.array(*values))).groupBy("season", "column_name", "value").agg(F.count("*").alias("n"))
+    return counts.groupBy("season", "column_name").agg(
+        F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"))
+
+
 # Reference SQL (DuckDB).
 
 SHOT_FEED_DEDUP_SQL = """
@@ -280,3 +294,8 @@ SELECT 'shots' AS relation, CAST((SELECT count(*) FROM shot_events) AS BIGINT) A
 UNION ALL SELECT 'games', CAST((SELECT count(*) FROM games) AS BIGINT)
 UNION ALL SELECT 'playoffs', CAST({_PLAYOFF_ROWS} AS BIGINT)
 UNION ALL SELECT 'standings', CAST({_STANDING_ROWS} AS BIGINT)"""
+
+
+SHOT_FEED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT season, '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_rows, count(DISTINCT {c}) AS distinct_values "
+    "FROM shot_events GROUP BY season" for c in SHOT_FEED_SCHEMA.names)

@@ -8,19 +8,14 @@ the other shots of the game carry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faceoff.functions.events import goal_time, is_goal
+from faceoff.functions.events import goal_time, is_goal, utc_day
 from faceoff.plans.shooting import DEDUP_CTE
 from faceoff.sources.shots import GAME_KEY
 
 
-def utc_day(timestamp: str) -> F.Column:
-    """The calendar day in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
-
-
 def game_score_history(shots: DataFrame) -> DataFrame:
     """Every version of each game's result: ``version``, the score and the days ``valid_from`` until before ``valid_to``.
 
@@ -28,7 +23,7 @@ def game_score_history(shots: DataFrame) -> DataFrame:
     game then is a window over its load days, and only days that changed it stay.
     """
     home, away = (is_goal() & (F.col("team") == side) for side in ("HOME", "AWAY"))
-    days = shots.groupBy(*GAME_KEY, utc_day("ingest_ts").alias("valid_from")).agg(
+    days = shots.groupBy(*GAME_KEY, utc_day(F.col("ingest_ts")).alias("valid_from")).agg(
         F.count_if(home).alias("home"), F.count_if(away).alias("away"), F.max(F.when(is_goal(), goal_time())).alias("last"))
     game = Window.partitionBy(*GAME_KEY).orderBy("valid_from")
     states = days.select(*GAME_KEY, "valid_from", F.struct(
@@ -47,7 +42,7 @@ def missing_goal_recovery(shots: DataFrame) -> DataFrame:
     one more if it is that side's goal.  A playoff game cannot end level, so there the
     winner flag decides when the scores do not.  One aggregate gathers all evidence.
     """
-    def goals(side: str, shown: str) -> list[F.Column]:
+    def goals(side: str, shown: str) -> list[Column]:
         own = F.coalesce(is_goal() & (F.col("team") == side), F.lit(False))
         return [F.count_if(own).alias(f"{side}_counted"), F.max(F.col(shown) + own.cast("int")).alias(f"{side}_shown")]
 

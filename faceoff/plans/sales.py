@@ -128,23 +128,6 @@ def multi_platform_titles(sales: DataFrame, min_platforms: int = 3) -> DataFrame
     )
 
 
-def publisher_normal_form(c: Column) -> Column:
-    """Trimmed, inner white space collapsed to one space, and case folded (``ß`` equals ``SS``)."""
-    folded = F.regexp_replace(F.upper(c), r"(?U)^\s+|\s+$", "")  # Spark drops an upper right inside a lower
-    return F.lower(F.regexp_replace(folded, r"(?U)\s+", " "))
-
-
-def publisher_name_variants(sales: DataFrame) -> DataFrame:
-    """Publisher spellings that differ only in case or white space, grouped for cleanup."""
-    named = sales.where(F.col("Publisher").isNotNull()).select(
-        publisher_normal_form(F.col("Publisher")).alias("normal_form"), "Publisher"
-    )
-    out = named.groupBy("normal_form").agg(
-        F.array_sort(F.collect_set("Publisher")).alias("variants"), F.count(F.lit(1)).alias("records")
-    )
-    return out.where(F.size("variants") >= 2)
-
-
 def validation_reason(min_year: int = 1970, max_year: int = 2030, tolerance: float = 0.02) -> Column:
     """First failing rule of a sales record, or null when it is usable."""
     measures = [F.col(m) for m in SALES_MEASURES]

@@ -8,7 +8,7 @@ word before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"(\p{L}+)"
@@ -56,6 +56,26 @@ def language_summary(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each document apart from the others in its language.
+
+    A word's score is its occurrences times the logarithm of how rare it is: documents of
+    the language over those with the word.  Here a word may also hold combining marks.
+    Words are counted per document in the task that read it, so only counts move.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), 1)
+    counts = (docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language"), F.explode(words).alias("word"))
+              .groupBy("doc_id", "language", "word").agg(F.count("*").alias("occurrences")))
+    spread = counts.groupBy("language", "word").agg(F.count("*").alias("found_in"))
+    totals = docs.where(F.size(words) > 0).groupBy(F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")).agg(F.count("*").alias("documents"))
+    rarity = spread.join(F.broadcast(totals), "language").where("found_in < documents").select(  # one row per language
+        "language", "word", F.ln(F.col("documents") / F.col("found_in")).alias("rarity"))
+    scored = counts.join(rarity, ["language", "word"]).select(
+        "doc_id", "word", "occurrences", F.round(F.col("occurrences") * F.col("rarity"), 6).alias("score")).where("score > 0")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= k).select("doc_id", "rank", "word", "occurrences", "score")
+
+
 # Reference SQL (DuckDB).
 
 _WORDS = r"""
@@ -80,3 +100,17 @@ TEXT_LANGUAGE_SUMMARY_SQL = _WORDS + """
 SELECT d.lang, d.documents, coalesce(s.words, 0) AS words, coalesce(s.distinct_words, 0) AS distinct_words,
        s.avg_word_length
 FROM d LEFT JOIN s ON d.lang IS NOT DISTINCT FROM s.lang"""
+
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH words AS (
+  SELECT doc_id, lang, unnest(regexp_extract_all(lower(text), '[\p{L}\p{M}]+')) AS word FROM documents
+), counts AS (
+  SELECT doc_id, lang, word, count(*) AS occurrences FROM words GROUP BY ALL
+), scored AS (
+  SELECT c.*, round(occurrences * ln((SELECT count(DISTINCT doc_id) FROM words w WHERE w.lang IS NOT DISTINCT FROM c.lang)
+    / count(*) OVER (PARTITION BY lang, word)), 6) AS score
+  FROM counts c
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, occurrences, score
+FROM scored WHERE score > 0 QUALIFY rank <= 5"""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faceoff.functions.events import regular_flag
+from faceoff.functions.events import regular_flag, utc_day
 from faceoff.operators.sides import team_sides
 from faceoff.plans.games import GAME_COLUMNS, game_results
 from faceoff.plans.standings import STANDINGS_COLUMNS, game_points, standings_from_points
@@ -35,11 +35,6 @@ from faceoff.sources.tables import write_table
 from faceoff.streaming.commits import Commit, CommitLog
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def merge_game_batch(stored: DataFrame | None, batch_games: DataFrame) -> DataFrame:
     """Upsert a batch's per-game aggregate into the stored games by game key."""
     both = batch_games if stored is None else stored.select(*GAME_COLUMNS).unionByName(batch_games.select(*GAME_COLUMNS))
