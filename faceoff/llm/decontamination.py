@@ -105,9 +105,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     hits = (placed.join(bounded_broadcast(known), "shingle").groupBy("doc_id", "text_key", "n_words")
             .agg(F.collect_set("place").alias("places"))
             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("n_words", "places")).alias("shared")))
-    hits = write_and_reload(hits, f"{folder}/hits")  # of known size, so a few hits are joined without moving the texts
+    hits = write_and_reload(hits, f"{folder}/hits")
+    with_hits = texts.join(bounded_broadcast(hits.select("doc_id", "text_key")), ["doc_id", "text_key"], "left_semi")
+    with_hits = write_and_reload(with_hits, f"{folder}/texts")  # so other texts never move
     touched = write_and_reload(
-        texts.join(hits, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+        with_hits.join(hits, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
         .select("doc_id", "text_key", words(F.col("text")).alias("words"), "shared"), f"{folder}/touched")
 
     def spans(shared: Column) -> Column:
@@ -127,7 +129,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     around = lambda b, v: F.transform(masks, lambda m: block(b, v.bitwiseXOR(m)))
     listed = items.select("item_id", "n_words", "item_print", F.explode(F.flatten(F.array(*[
         around(b, v) for b, v in enumerate(_block_values(F.col("item_print")))]))).alias("key"))
-    near = (windows.join(listed, ["n_words", "key"])
+    near = (windows.join(bounded_broadcast(listed), ["n_words", "key"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .groupBy("doc_id", "text_key", "item_id", "n_words").agg(F.collect_set("start").alias("starts")))
 
