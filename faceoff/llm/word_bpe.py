@@ -9,8 +9,8 @@ would never join symbols across the border; this is read from the rank at which
 each token's outer symbols disappear.
 
 Text normalisation and the split into words come from the vocabulary file's own
-settings.  Encodings of the space-separated pieces of texts are remembered in a
-table of bounded size per Python worker.
+settings; texts of common characters are split here in the same way.  Encodings of words
+are remembered in a table of bounded size per Python worker.
 
 Null counts as the empty text, which has no tokens.  Strings of special tokens in
 a text become those tokens.  Repeated rows are encoded alike.  Other columns of
@@ -22,14 +22,22 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faceoff.llm.byte_letters import BYTE_LETTERS, LETTERS
+
 NEVER = 1 << 60
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+MARK = "\0"
+COMMON = re.compile(rf"[\n -~{LETTERS}]*")
+# How the library cuts lower-case texts of common characters into words.
+WORDS = re.compile(rf"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\s0-9{LETTERS}]+")
 
 
 class WordEncoder:
@@ -57,7 +65,8 @@ class WordEncoder:
             self.left[whole] += [(x, min(until, rank)) for x, until in self.left[a]]
             self.right[whole] += [(x, min(until, rank)) for x, until in self.right[b]]
         self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
-        self.pieces: dict[str, tuple[int, str, str]] = {}
+        self.known: dict[str, tuple[str, str]] = {}
+        self.older: dict[str, tuple[str, str]] = {}
         self.borders: dict[tuple[int, int], bool] = {}
 
     def _may_follow(self, a: int, b: int) -> bool:
@@ -98,34 +107,39 @@ class WordEncoder:
             before = word
         return out
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the encodings of ``pieces``, texts without spaces."""
-        parts = {p: [(x, None) if x in self.special else
-                     (None, [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(x))])
-                     for x in self.special_pattern.split(p) if x] for p in pieces}
-        known = self.encode_words(w for found in parts.values() for _, words in found for w in words or ())
-        for piece, found in parts.items():
-            ids: list[int] = []
-            for special, words in found:
-                if special is not None:
-                    ids.append(self.special[special])
-                for word in words or ():
-                    ids += known[word]
-            self.pieces[piece] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``: the tokens as listed in the vocabulary, joined by spaces."""
         return " ".join(self.names[i] for i in ids)
 
+    def _words(self, text: str) -> list[str]:
+        """The normalised words of ``text``; those that the library found are marked and in its byte letters."""
+        if COMMON.fullmatch(text) and not self.special_pattern.search(text):
+            return WORDS.findall(text.lower())
+        return [MARK + word for part in self.special_pattern.split(text) if part for word in (
+            [part] if part in self.special else [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))])]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember ``words``; when the memory is full, forget what was not used since it was last full."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older, self.borders = {}, self.known, {}
+        fresh = {}
+        for word in words - self.known.keys():
+            if (known := self.older.pop(word, None)) is not None:
+                self.known[word] = known
+            elif word[1:] in self.special and word[0] == MARK:
+                self.known[word] = (str(self.special[word[1:]]), word[1:])
+            else:
+                fresh[word] = word[1:] if word[0] == MARK else charmap_decode(word.encode(), "strict", BYTE_LETTERS)[0]
+        encoded = self.encode_words(fresh.values())
+        self.known.update((word, (" ".join(map(str, encoded[letters])), self.decode(encoded[letters]))) for word, letters in fresh.items())
+
     def encode_texts(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """For each text the number of tokens, their ids joined by spaces, and the decoded text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces, self.borders = {}, {}
-        self._learn({p for pieces in split for p in pieces} - self.pieces.keys())
-        for pieces in split:
-            found = [f for p in pieces if (f := self.pieces[p])[0]]
-            yield sum(f[0] for f in found), " ".join(f[1] for f in found), " ".join(f[2] for f in found)
+        split = list(map(self._words, texts))
+        self._learn(set(chain.from_iterable(split)))
+        for words in split:
+            ids, decoded = map(" ".join, zip(*map(self.known.__getitem__, words))) if words else ("", "")
+            yield ids.count(" ") + 1 if ids else 0, ids, decoded
 
 
 _encoders: dict[str, WordEncoder] = {}
