@@ -15,10 +15,14 @@ copies.  Other columns of the input are ignored.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faceoff.llm.normalise import one_space
+from faceoff.sources.tables import run_folder, write_and_reload
 
 
 def text_digest(text: Column) -> Column:
@@ -26,26 +30,39 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(one_space(F.coalesce(text, F.lit(""))), 256))
 
 
+ROWS_PER_BUCKET = 2_000_000
+
+
 class DigestIndex:
-    """The digests of all texts seen so far, kept in the session's catalog as table ``name`` at ``path``."""
+    """The digests of all texts seen so far, stored at ``path``, where any later session finds them.
 
-    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = 64):
-        self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+    ``expected_texts`` sizes the buckets of a new index; the number of shuffle partitions is their least number.
+    """
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    def __init__(self, spark: SparkSession, path: str, expected_texts: int = 0):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.name = f"text_digests_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
+        try:
+            self.buckets = spark.read.parquet(f"{self.path}/settings").first()["buckets"]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected_texts // ROWS_PER_BUCKET)
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(f"{self.path}/settings")
+        location = f"{self.path}/digests".replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Append the digests of ``docs`` that the index does not hold yet."""
-        fresh = (docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(id_col).alias("keep_id"))
-                 .groupBy("digest").agg(F.min("keep_id").alias("keep_id")))
-        if self.exists():
-            fresh = fresh.join(self.read().hint("merge"), "digest", "left_anti")
+        fresh = (docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(id_col).cast("long").alias("keep_id"))
+                 .groupBy("digest").agg(F.min("keep_id").alias("keep_id"))
+                 .join(self.read().hint("merge"), "digest", "left_anti"))
         (fresh.repartition(self.buckets, "digest").write.bucketBy(self.buckets, "digest").sortBy("digest")
-         .option("path", self.path).mode("append").format("parquet").saveAsTable(self.name))
+         .mode("append").format("parquet").saveAsTable(self.name))
 
     def judge(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per row of ``docs``, all of whose texts must have been added.
@@ -54,6 +71,11 @@ class DigestIndex:
         """
         digests = docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
         groups = digests.groupBy("digest").agg(F.count("*").alias("group_size")).join(self.read(), "digest")
+        groups = write_and_reload(groups, run_folder(self.spark, "copy_groups"))  # so a large group of copies can be split in the next join
         return digests.join(groups, "digest").select(
             "doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
+
+    def forget_table(self) -> None:
+        """Remove the session's catalog entry; the index itself stays at its path."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

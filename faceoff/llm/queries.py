@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,11 +85,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document the copy that stays, by a new digest index of the whole collection."""
+    """For every document the copy that stays, by a digest index that takes in the collection in two loads."""
     docs = documents(spark, data_dir)
-    index = digest_index.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", run_folder(spark, "text_digests"))
-    index.add(docs)
-    return index.judge(docs)
+    index = digest_index.DigestIndex(spark, run_folder(spark, "text_digests"), expected_texts=docs.count())
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    first = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    index.add(docs.where(first))
+    index.add(docs.where(~first))
+    judged = index.judge(docs)
+    index.forget_table()
+    return judged
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -90,14 +92,31 @@ def test_exact_copies(spark):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in queries.exact_copies(spark, folder).collect()} == want
 
 
-def test_digest_index_keeps_earlier_loads(spark):
-    index = DigestIndex(spark, "digests_of_two_loads", run_folder(spark, "test_digests"), buckets=3)
-    index.add(frame(spark, [(5, "a  b"), (7, "a b"), (8, None)]))
+FIRST_LOAD = """
+import sys
+from pyspark.sql import SparkSession
+from faceoff.llm.digest_index import DigestIndex
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "3").getOrCreate()
+rows = [(5, "a  b"), (7, "a b"), (8, None)]
+DigestIndex(spark, sys.argv[1]).add(spark.createDataFrame(rows, "doc_id long, text string"))
+"""
+
+
+def test_digest_index_survives_a_restart(spark, tmp_path):
+    path = run_folder(spark, "test_digests")
+    subprocess.run([sys.executable, "-c", FIRST_LOAD, path], cwd=tmp_path, check=True,
+                   env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    index = DigestIndex(spark, path)
+    assert index.buckets == 3 and index.read().count() == 2
     second = frame(spark, [(1, "a\nb"), (2, "c"), (3, "c"), (4, ""), (None, "d")])
     index.add(second)
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in index.judge(second).collect()}
     assert got == {(1, 5, 1, False), (2, 2, 2, True), (3, 2, 2, False), (4, 8, 1, False), (None, None, 1, False)}
-    assert index.read().count() == 4
+    index.forget_table()
+    again = DigestIndex(spark, path)
+    again.add(second)
+    assert again.read().count() == 4
+    assert again.judge(second.limit(0)).count() == 0
 
 
 def expected_classes(rows, n=5, similarity=0.8):
