@@ -3,14 +3,16 @@
 Documents of low quality go, one of each group of exact copies and of near copies
 stays, documents that hold benchmark items go, and what remains is encoded.  Each
 stage's result is stored and read again, so a later failure never repeats it.
+
+A row that repeats another's id and text is a copy like any other.  Rows without an id
+take part in exact deduplication only: the other stages decide by id and leave them in.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from faceoff.llm import decontamination, digest_index, ngram_join, quality, word_bpe
 from faceoff.llm.queries import good_labels, vocabulary
@@ -23,9 +25,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    index = digest_index.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", run_folder(spark, "text_digests"))
+    index = digest_index.DigestIndex(spark, run_folder(spark, "text_digests"), expected_texts=docs.count())
     index.add(docs)
-    return docs.join(index.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.select(F.col("doc_id").alias("id"), digest_index.text_digest(F.col("text")).alias("text_digest"), F.struct(*docs.columns).alias("doc"))
+    stays = (F.col("text_digest") == F.col("digest")) & F.col("id").eqNullSafe(F.col("keep_id"))
+    kept = keyed.join(index.read(), stays, "left_semi").dropDuplicates(["id", "text_digest"]).select("doc.*")
+    index.forget_table()
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
