@@ -206,6 +206,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = (classes.select("text_class", "first_id", "copies").join(counts, "text_class", "left")
              .join(roots.withColumnRenamed("node", "text_class"), "text_class", "left")
              .withColumn("root", F.coalesce("root", "text_class")))
-    names = known.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    known = write_and_reload(known, f"{folder}/known")
+    names = write_and_reload(known.groupBy("root").agg(F.min("first_id").alias("class_id")), f"{folder}/names")  # so large classes can be split in the joins
     return (signed.select("doc_id", "text_class").join(known.join(names, "root").select("text_class", "class_id", "copies", "n_links"), "text_class")
             .select("doc_id", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
