@@ -19,6 +19,7 @@ a deletion marker in the log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from faceoff.plans.standings import STANDINGS_COLUMNS
 from faceoff.rules import AS_CODED, DOCUMENTED, Rules
 from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
 from faceoff.sources.tables import write_table
-from faceoff.streaming.commits import CommitLog
+from faceoff.streaming.commits import Commit, CommitLog
 from faceoff.streaming.incremental import refresh_standings, touched_team_seasons
 
 
@@ -52,12 +53,11 @@ STANDINGS_LOG = ("season int, teamCode string, games long, wins long, losses lon
 class ChangeLog:
     """Micro-batch outputs kept as a log, compacted every ``compact_every`` batches.
 
-    Batch ``n`` is stored under ``root/batch_id=n`` split by season, with
-    ``overwrite`` so that a replayed batch replaces itself.  Every
-    ``compact_every`` batches the current rows are stored as a snapshot and
-    recorded in a commit log; reading the current rows then combines the newest
-    snapshot with only the batches after it, so reads do not grow with the
-    length of the stream.
+    A batch is stored split by season, with ``overwrite`` so that a replayed batch
+    replaces itself.  Every ``compact_every`` batches the current rows are stored as a
+    snapshot and recorded in a commit log, and later batches go to a new folder.
+    Reading the current rows combines the newest snapshot with that folder, so
+    neither reads nor folder listings grow with the length of the stream.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str, compact_every: int = COMPACT_EVERY):
@@ -68,24 +68,31 @@ class ChangeLog:
         self.compact_every = compact_every
         self.snapshots = CommitLog(spark, f"{self.root}_snapshots")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/batch_id={batch_id}")
+    def _folder(self, snapshot: Commit | None) -> str:
+        """Where the batches after ``snapshot`` are; older ones are never listed again."""
+        return f"{self.root}/after={snapshot.number}" if snapshot else f"{self.root}/start"
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store the changes of a micro-batch and return them as stored."""
+        path = f"{self._folder(self.snapshots.latest())}/batch_id={batch_id}"
+        df.write.mode("overwrite").partitionBy("season").parquet(path)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self._compact(batch_id)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batch_id}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def current(self, seasons: list | None = None) -> DataFrame:
         """The newest row of every key, optionally only for ``seasons`` (prunes season folders)."""
         snapshot = self.snapshots.latest()
-        log = self.spark.read.schema(f"{self.schema}, batch_id long").parquet(self.root)
+        schema = f"{self.schema}, batch_id long"
+        try:
+            log = self.spark.read.schema(schema).parquet(self._folder(snapshot))
+        except AnalysisException as missing:
+            if snapshot is None or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log = self.spark.createDataFrame([], schema)  # nothing has arrived since the snapshot
         if snapshot is not None:
-            log = log.where(F.col("batch_id") > snapshot.number)
-            base = self.spark.read.schema(self.schema).parquet(snapshot.paths["snapshot"]).withColumn(
-                "batch_id", F.lit(snapshot.number).cast(log.schema["batch_id"].dataType)
-            )
-            log = log.unionByName(base)
+            base = self.spark.read.schema(self.schema).parquet(snapshot.paths["snapshot"])
+            log = log.unionByName(base.withColumn("batch_id", F.lit(snapshot.number).cast(log.schema["batch_id"].dataType)))
         if seasons is not None:
             known = [v for v in seasons if v is not None]
             keep = F.col("season").isin(known) if known else F.lit(False)
@@ -129,8 +136,7 @@ def start_standings_stream(spark: SparkSession, landing_dir: str, state_root: st
     standings_log = ChangeLog(spark, f"{state_root}/standings", ["season", "teamCode"], STANDINGS_LOG, compact_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        games_log.write(batch, batch_id)
-        changed = games_log.batch(batch_id)
+        changed = games_log.write(batch, batch_id)
         touched = touched_team_seasons(changed)
         seasons = [r["season"] for r in changed.select("season").distinct().collect()]
         fresh = refresh_standings(None, games_log.current(seasons), touched, rules)
