@@ -2,10 +2,11 @@
 
 Three shapes are always reported: assignments of a value to a name such as
 ``password`` or ``api_key``, access key ids, and long runs of lower-case hex.
-Further candidates are unbroken strings of base64 or hex characters.  A window
-slides over each; the counts of the character that enters and the one that leaves
-update the window's Shannon entropy, and a candidate is reported when its highest
-window reaches the limit of its character class.  Strings that match the allow
+Further candidates are unbroken strings of base64 or hex characters that hold a digit
+or mix small and capital letters.  A window slides over each; the counts of the
+character that enters and the one that leaves update the window's Shannon entropy, and
+a candidate is reported when its highest window reaches the limit of its character
+class: hex, base64, or letters only.  Strings that match the allow
 list, or that overlap a known shape, are not added.
 
 Spans are in code points with an exclusive end.  Null and empty texts have none;
@@ -17,15 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faceoff.llm.normalise import once
+
 ASSIGNMENT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""")
 ASSIGNED_VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHORTEST_VALUE = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Strings with a digit, or with a capital after a small letter: words and names in capitals are no candidates.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # The lowest entropy of a window of 20 characters, in bits, that counts as random.
-LIMITS = {"hex": 3.0, "base64": 3.7}
+LIMITS = {"hex": 3.0, "base64": 3.7, "letters": 3.9}
+COUNT_BITS, COUNTS_PER_NUMBER = 5, 12  # a window has fewer than 32 characters
 # Harmless strings that look random: UUIDs, the documented sample keys, dates and paths of URLs.
 ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example", r"\d{4}-\d{2}-\d{2}", r"^/?[a-z0-9-]+(/[a-z0-9_-]+)+/?$"]
 
@@ -48,8 +53,20 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), step).otherwise(none)
 
 
-def _count(window: Column, char: Column) -> Column:
-    return F.length(window) - F.length(F.replace(window, char))
+def _slot(char: Column) -> tuple[Column, Column]:
+    """Which of the count numbers holds the count of ``char``, and from which bit on."""
+    code = F.ascii(char) - ord("!")
+    return F.floor(code / COUNTS_PER_NUMBER).cast("int"), COUNT_BITS * (code % COUNTS_PER_NUMBER)
+
+
+def _count(counts: Column, char: Column) -> Column:
+    number, bit = _slot(char)
+    return F.call_function("shiftrightunsigned", F.get(counts, number), bit).bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
+
+
+def _changed(counts: Column, char: Column, by: int) -> Column:
+    number, bit = _slot(char)
+    return F.transform(counts, lambda c, n: F.when(n == number, c + F.call_function("shiftleft", F.lit(by).cast("long"), bit)).otherwise(c))
 
 
 def _weight(count: Column) -> Column:
@@ -57,23 +74,28 @@ def _weight(count: Column) -> Column:
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` characters of ``value``.
+    """The highest Shannon entropy, in bits, of any ``window`` characters of ``value``, which is visible ASCII.
 
-    The entropy is log2(w) - S / w, where S sums c * log2(c) over the character
-    counts; when the window moves, only two counts change S.
+    The entropy is log2(w) - S / w, where S sums c * log2(c) over the character counts.
+    The counts are carried along, packed into a few numbers: the character that enters
+    and the one that leaves change one count each.
     """
-    first = F.substring(value, 1, window)
-    start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(_weight(_count(first, c))))
-
-    def move(acc: Column, i: Column) -> Column:
-        rest = F.substring(value, i + 1, F.lit(window - 1))
-        left, entered = F.substring(value, i, F.lit(1)), F.substring(value, i + window, F.lit(1))
-        out, into = _count(rest, left), _count(rest, entered)
-        s = acc["s"] - _weight(out + 1) + _weight(out) + _weight(into + 1) - _weight(into)
-        return F.struct(s.alias("s"), F.least(acc["low"], s).alias("low"))
-
-    moves = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(F.array().cast("array<int>"))
-    low = F.aggregate(moves, F.struct(start.alias("s"), start.alias("low")), move, lambda acc: acc["low"])
+    char = lambda at: F.substring(value, at, F.lit(1))
+
+    def leave(acc: Column, i: Column) -> Column:
+        n = _count(acc["counts"], char(i - window))
+        return F.when(i > window, F.struct(
+            (acc["s"] - _weight(n) + _weight(n - 1)).alias("s"), acc["low"].alias("low"),
+            _changed(acc["counts"], char(i - window), -1).alias("counts"))).otherwise(acc)
+
+    def enter(acc: Column, i: Column) -> Column:
+        n = _count(acc["counts"], char(i))
+        s = acc["s"] - _weight(n) + _weight(n + 1)
+        return F.struct(s.alias("s"), F.when(i >= window, F.least(acc["low"], s)).otherwise(acc["low"]).alias("low"),
+                        _changed(acc["counts"], char(i), 1).alias("counts"))
+
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(float("inf")).alias("low"), F.array(*[F.lit(0).cast("long")] * 8).alias("counts"))
+    low = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, lambda acc, i: once(leave(acc, i), lambda left: enter(left, i)), lambda acc: acc["low"])
     return F.log2(F.lit(float(window))) - low / window
 
 
@@ -81,7 +103,8 @@ def _is_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    limit = F.when(value.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"]).otherwise(LIMITS["base64"])
+    limit = (F.when(value.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"]).when(value.rlike("[0-9]"), LIMITS["base64"])
+             .otherwise(LIMITS["letters"]))
     return ~allowed & (highest_entropy(value) >= limit)
 
 
