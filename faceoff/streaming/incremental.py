@@ -87,9 +87,22 @@ def _pending(feed: DataFrame, log: CommitLog, days_per_commit: int):
         prev = yield (prev.number + 1 if prev else 0), prev, start, end
 
 
+LOAD_MONTH = "load_month"
+
+
+def store_arrivals(feed: DataFrame, path: str) -> DataFrame:
+    """Store ``feed`` in one folder per month of loading, in load order, so that a batch reads only its own days."""
+    month = F.date_format(utc_day(F.col("ingest_ts")), "yyyyMM").cast("int")
+    ordered = feed.withColumn(LOAD_MONTH, month).hint("rebalance", LOAD_MONTH).sortWithinPartitions(LOAD_MONTH, "ingest_ts")
+    ordered.write.partitionBy(LOAD_MONTH).parquet(path)
+    return feed.sparkSession.read.schema(T.StructType([*feed.schema, T.StructField(LOAD_MONTH, T.IntegerType())])).parquet(path)
+
+
 def _batch(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Rows loaded on the UTC days ``start`` to ``end``, as a range on the load time that
-    the Parquet scan can use to skip row groups."""
+    the Parquet scan can use to skip row groups, and whole months of ``store_arrivals``."""
+    if LOAD_MONTH in feed.columns:
+        feed = feed.where(F.col(LOAD_MONTH).between(start.year * 100 + start.month, end.year * 100 + end.month))
     lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     return feed.where((F.col("ingest_ts") >= F.lit(lo)) & (F.col("ingest_ts") < F.lit(hi)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from faceoff.plans.games import GAME_RESULTS_SQL
 from faceoff.plans.standings import REGULAR_SEASON_STANDINGS_DOCUMENTED_SQL, REGULAR_SEASON_STANDINGS_SQL
 from faceoff.sources.shots import read_full_feed, shots_in
+from faceoff.sources.tables import run_folder
 from faceoff.streaming.commits import CommitLog
-from faceoff.streaming.incremental import merge_games_incrementally, merge_standings_incrementally
+from faceoff.streaming.incremental import _batch, merge_games_incrementally, merge_standings_incrementally, store_arrivals
 from faceoff.streaming.live import run_games_stream, run_standings_stream
 from tests.conftest import assert_same_rows, duck
 
@@ -161,3 +163,14 @@ def test_games_merge_one_day_batches_with_a_stop(spark, odd_dir):
     assert CommitLog(spark, state).latest().number == 1
     window = f"FROM shot_events WHERE ingest_ts >= TIMESTAMPTZ '{lo}+00' AND ingest_ts < TIMESTAMPTZ '{hi}+00'"
     assert_same_rows(merge_games_incrementally(spark, feed, state), duck(odd_dir), GAME_RESULTS_SQL.replace("FROM shot_events", window))
+
+
+def test_a_batch_reads_only_its_own_months(spark, small_dir):
+    feed = shots_in(spark, small_dir, extra=["ingest_ts"])
+    arrivals = store_arrivals(feed, run_folder(spark, "test_arrivals"))
+    assert arrivals.count() == feed.count()
+    start, end = dt.date(2015, 11, 20), dt.date(2016, 1, 20)
+    batch = _batch(arrivals, start, end)
+    assert batch.drop("load_month").exceptAll(_batch(feed, start, end)).isEmpty() and batch.count() == _batch(feed, start, end).count() > 0
+    assert {path.split("load_month=")[1][:6] for path in batch.select("_metadata.file_path").distinct().toPandas()["file_path"]} <= {"201511", "201512", "201601"}
+    assert "PartitionFilters: [isnotnull(load_month" in batch._jdf.queryExecution().toString()
