@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from faceoff.jobs.analytics import current_shots
 from faceoff.plans import games as G
 from faceoff.plans import models as M
+from faceoff.plans import player_effects as PE
 from faceoff.sources.shots import shots_in
 from faceoff.sources.tables import run_folder, write_and_reload, write_table
 
@@ -64,3 +65,9 @@ def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bradley_terry_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.bradley_terry_strength(G.game_results(shots_in(spark, data_dir)))
+
+
+def shooter_goalie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shooter's and goalie's own effect on the odds of a goal, all seasons together."""
+    faced = PE.faced_shots(current_shots(spark, data_dir, ["event", "shooterPlayerId", "goalieIdForShot", "shotDistance"]))
+    return PE.shooter_goalie_effects(write_and_reload(faced, run_folder(spark, "faced_shots")))
