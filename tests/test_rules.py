@@ -127,7 +127,7 @@ def test_sales_job_by_hand(spark):
 def test_names_and_labels_ignore_any_white_space_and_case(spark):
     # Made-up spellings; \u00a0 and \u2003 are white space outside ASCII.
     from faceoff.plans.feed import event_label_anomalies
-    from faceoff.plans.sales import publisher_name_variants
+    from faceoff.plans.ledger import publisher_name_variants
 
     names = ["Straße", "STRASSE", "Foo", "Foo\u00a0", "Bar  Inc", "bar\u2003inc", "Alone"]
     found = publisher_name_variants(spark.createDataFrame([(n,) for n in names], "Publisher string")).collect()

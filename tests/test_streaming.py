@@ -15,7 +15,7 @@ from faceoff.sources.shots import read_full_feed, shots_in
 from faceoff.sources.tables import run_folder
 from faceoff.streaming.commits import CommitLog
 from faceoff.streaming.incremental import _batch, merge_games_incrementally, merge_standings_incrementally, store_arrivals
-from faceoff.streaming.live import run_games_stream, run_standings_stream
+from faceoff.streaming.live import CATCH_UP_BATCHES, STATE_PARTITIONS, run_games_stream, run_standings_stream
 from tests.conftest import assert_same_rows, duck
 
 
@@ -174,3 +174,22 @@ def test_a_batch_reads_only_its_own_months(spark, small_dir):
     assert batch.drop("load_month").exceptAll(_batch(feed, start, end)).isEmpty() and batch.count() == _batch(feed, start, end).count() > 0
     assert {path.split("load_month=")[1][:6] for path in batch.select("_metadata.file_path").distinct().toPandas()["file_path"]} <= {"201511", "201512", "201601"}
     assert "PartitionFilters: [isnotnull(load_month" in batch._jdf.queryExecution().toString()
+
+
+def _many_files(spark, odd_dir) -> str:
+    landing = _fresh("landing-")
+    _land(spark, read_full_feed(spark, os.path.join(odd_dir, "shot_events.parquet")), landing, "1900-01-01", "2100-01-01", 3 * CATCH_UP_BATCHES)
+    return landing
+
+
+def test_games_backlog_takes_few_batches_and_state_partitions(spark, odd_dir):
+    landing, state = _many_files(spark, odd_dir), _fresh("stream-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2 * STATE_PARTITIONS)
+    try:
+        assert_same_rows(run_games_stream(spark, landing, state), duck(odd_dir), GAME_RESULTS_SQL)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(2 * STATE_PARTITIONS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 1 < len([f for f in os.listdir(f"{state}/checkpoint/commits") if f.isdigit()]) <= CATCH_UP_BATCHES
+    assert len([f for f in os.listdir(f"{state}/checkpoint/state/0") if f.isdigit()]) == STATE_PARTITIONS
