@@ -9,6 +9,8 @@ the small team list, so they scale with the feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from faceoff.operators.joins import bounded_broadcast
 from faceoff.plans.games import GAMES_SQL, with_games
 from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
 
+COLUMNS_AT_ONCE = 6
+
 
 def shot_feed_dedup(feed: DataFrame) -> DataFrame:
     """One current row per shot id: the most recently loaded version."""
@@ -179,11 +183,13 @@ def shot_feed_profile(feed: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values of every column in every season.
 
     Each row is unfolded into its columns' values, which tasks count before anything
-    moves: a column with few values costs a few rows per task.
+    moves: a column with few values costs a few rows per task.  A task unfolds only
+    ``COLUMNS_AT_ONCE`` columns, so it never holds the values of all columns together.
     """
     exact = {"timestamp": F.unix_micros, "double": lambda c: F.col(c) + F.lit(0.0)}  # adding zero makes -0.0 and 0.0 one value
     values = [F.struct(F.lit(name).alias("column_name"), exact.get(kind, F.col)(name).cast("string").alias("value")) for name, kind in feed.dtypes]
-    counts = feed.select("season", F.inline(F.array(*values))).groupBy("season", "column_name", "value").agg(F.count("*").alias("n"))
+    parts = [feed.select("season", F.inline(F.array(*values[i:i + COLUMNS_AT_ONCE]))) for i in range(0, len(values), COLUMNS_AT_ONCE)]
+    counts = reduce(DataFrame.unionAll, parts).groupBy("season", "column_name", "value").agg(F.count("*").alias("n"))
     return counts.groupBy("season", "column_name").agg(
         F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count("value").alias("distinct_values"))
