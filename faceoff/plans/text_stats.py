@@ -8,10 +8,11 @@ word before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"(\p{L}+)"
+COMMON_WORDS = 100_000
 
 
 def document_words(docs: DataFrame) -> DataFrame:
@@ -56,21 +57,41 @@ def language_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-def document_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
+def _counted(words: Column) -> Column:
+    """The distinct ``words`` of an array with their occurrences: the lengths of runs in sorted order."""
+    def starts(row: Column) -> Column:
+        placed = F.transform(row, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+        return F.filter(placed, lambda x: (x["at"] == 0) | (F.get(row, x["at"] - 1) != x["word"]))
+
+    def runs(row: Column, first: Column) -> Column:
+        return F.transform(first, lambda x, i: F.struct(
+            x["word"].alias("word"), (F.coalesce(F.get(first, i + 1)["at"], F.size(row)) - x["at"]).cast("long").alias("occurrences")))
+
+    # An array of one makes the sorted words, and then the starts, a value that is computed once.
+    return F.flatten(F.transform(F.array(F.sort_array(words)), lambda row: F.flatten(F.transform(F.array(starts(row)), lambda first: runs(row, first)))))
+
+
+def document_keywords(docs: DataFrame, k: int = 5, common_words: int = COMMON_WORDS) -> DataFrame:
     """The ``k`` words that set each document apart from the others in its language.
 
     A word's score is its occurrences times the logarithm of how rare it is: documents of
     the language over those with the word.  Here a word may also hold combining marks.
-    Words are counted per document in the task that read it, so only counts move.
+    Words are counted inside each document's row.  The most common words, which make
+    up most of a text, are sent to the documents and scored there; only rarer words
+    move to meet their counts.
     """
+    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), 1)
-    counts = (docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language"), F.explode(words).alias("word"))
-              .groupBy("doc_id", "language", "word").agg(F.count("*").alias("occurrences")))
+    whole = docs.groupBy("doc_id", language).agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    counts = whole.select("doc_id", "language", F.inline(_counted(words)))
     spread = counts.groupBy("language", "word").agg(F.count("*").alias("found_in"))
-    totals = docs.where(F.size(words) > 0).groupBy(F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")).agg(F.count("*").alias("documents"))
-    rarity = spread.join(F.broadcast(totals), "language").where("found_in < documents").select(  # one row per language
-        "language", "word", F.ln(F.col("documents") / F.col("found_in")).alias("rarity"))
-    scored = counts.join(rarity, ["language", "word"]).select(
+    totals = docs.where(F.col("text").rlike(r"[\p{L}\p{M}]")).groupBy(language).agg(F.count("*").alias("documents"))
+    rarity = spread.join(F.broadcast(totals), "language").select(  # one row per language
+        "language", "word", "found_in", F.ln(F.col("documents") / F.col("found_in")).alias("rarity"))
+    common = rarity.orderBy(F.desc("found_in"), "language", "word").limit(common_words).drop("found_in")
+    here = counts.join(F.broadcast(common), ["language", "word"])
+    moved = counts.join(F.broadcast(common), ["language", "word"], "left_anti").join(rarity.drop("found_in"), ["language", "word"])
+    scored = here.unionByName(moved).select(
         "doc_id", "word", "occurrences", F.round(F.col("occurrences") * F.col("rarity"), 6).alias("score")).where("score > 0")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", place).where(F.col("rank") <= k).select("doc_id", "rank", "word", "occurrences", "score")

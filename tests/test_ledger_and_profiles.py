@@ -56,6 +56,11 @@ def test_keywords_stand_out_in_their_own_language(spark):
     got = sorted(map(tuple, document_keywords(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()))
     assert got == [(1, 1, "cat", 2, 1.386294), (2, 1, "dog", 1, 0.693147), (3, 1, "cat", 1, 0.693147), (4, 1, "the", 1, 0.693147)]
 
+    rows = [(i, "en" if i % 3 else None, " ".join(f"{'w' * (1 + i * j % 7)} x{chr(97 + i * j % 11)}" for j in range(i))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    results = [sorted(map(tuple, document_keywords(docs, common_words=n).collect())) for n in (1, 5, 1000)]
+    assert results[0] and results[0] == results[1] == results[2]
+
 
 def test_distances_are_matched_by_rank(spark):
     rows = [(i, 2020, "AAA", d, "SHOT") for i, d in enumerate([1.0, 2.0, 3.0, 4.0])] + [(9, 2020, "BBB", 10.0, "GOAL"), (10, 2020, "BBB", 8.0, "MISS")]

@@ -193,3 +193,9 @@ def test_games_backlog_takes_few_batches_and_state_partitions(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert 1 < len([f for f in os.listdir(f"{state}/checkpoint/commits") if f.isdigit()]) <= CATCH_UP_BATCHES
     assert len([f for f in os.listdir(f"{state}/checkpoint/state/0") if f.isdigit()]) == STATE_PARTITIONS
+
+
+def test_standings_backlog_takes_few_batches(spark, odd_dir):
+    landing, state = _many_files(spark, odd_dir), _fresh("stream-")
+    assert_same_rows(run_standings_stream(spark, landing, state), duck(odd_dir), REGULAR_SEASON_STANDINGS_DOCUMENTED_SQL)
+    assert 1 < len([f for f in os.listdir(f"{state}/checkpoint/commits") if f.isdigit()]) <= CATCH_UP_BATCHES
