@@ -1,6 +1,6 @@
 """Relational building blocks shared by several analyses."""
 
-from faceoff.operators.dedup import latest_per_key
+from faceoff.operators.dedup import latest_per_key, split_repeated
 from faceoff.operators.joins import bounded_broadcast
 from faceoff.operators.ranking import competition_rank, first_per_group, ties_at_top, top_k_with_ties
 from faceoff.operators.running import longest_run, running_totals, with_trailing_sum
@@ -13,6 +13,7 @@ __all__ = [
     "latest_per_key",
     "longest_run",
     "running_totals",
+    "split_repeated",
     "team_sides",
     "ties_at_top",
     "top_k_with_ties",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.functions.events import VALID_EVENTS, VALID_LABELS, VALID_TEAMS, cleaned_label, is_goal
-from faceoff.operators.dedup import latest_per_key
+from faceoff.operators.dedup import latest_per_key, split_repeated
 from faceoff.operators.joins import bounded_broadcast
 from faceoff.plans.games import GAMES_SQL, with_games
 from faceoff.sources.shots import GAME_KEY, SHOT_FEED_SCHEMA
@@ -24,8 +24,12 @@ COLUMNS_AT_ONCE = 6
 
 
 def shot_feed_dedup(feed: DataFrame) -> DataFrame:
-    """One current row per shot id: the most recently loaded version."""
-    return latest_per_key(feed, "shotID", "ingest_ts")
+    """One current row per shot id: the most recently loaded version.
+
+    Only shots that were loaded more than once have to meet their other versions.
+    """
+    once, again = split_repeated(feed, "shotID")
+    return once.unionByName(latest_per_key(again, "shotID", "ingest_ts"))
 
 
 def duplicate_shot_report(feed: DataFrame) -> DataFrame:

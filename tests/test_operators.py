@@ -39,3 +39,19 @@ def test_latest_per_key_with_composite_and_null_keys(spark):
     got = {(r.a, r.b): (r.ver, r.val) for r in latest_per_key(df, ["a", "b"], "ver").collect()}
     assert got == {(1, "x"): (3, "new"), (None, "x"): (2, "only"), (1, None): (5, "n2")}
     assert latest_per_key(df, ["a", "b"], "ver").columns == df.columns
+
+
+def test_only_repeated_keys_meet_their_other_rows(spark):
+    from faceoff.operators import split_repeated
+    from faceoff.plans.feed import shot_feed_dedup
+    from tests.test_plans import plan_text
+
+    rows = [(1, 5, "a"), (2, 5, "b"), (2, 6, "c"), (2, 6, "c"), (3, 1, None), (None, 1, "d"), (None, 2, "e")]
+    feed = spark.createDataFrame(rows, "shotID long, ingest_ts long, event string")
+    once, again = split_repeated(feed, "shotID")
+    assert sorted(map(tuple, once.collect())) == [(1, 5, "a"), (3, 1, None)]
+    assert again.count() == 5
+    assert "hashpartitioning" not in plan_text(once)
+    none, every = split_repeated(feed, "shotID", max_keys=0)
+    assert (none.count(), every.count()) == (0, 7)
+    assert {tuple(r) for r in shot_feed_dedup(feed).collect()} == {(1, 5, "a"), (2, 6, "c"), (3, 1, None), (None, 2, "e")}
