@@ -8,11 +8,22 @@ word before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import zlib
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faceoff.operators.dedup import split_repeated
+from faceoff.sources.tables import run_folder, write_and_reload
+
 WORD_PATTERN = r"(\p{L}+)"
-COMMON_WORDS = 100_000
+COMMON_WORDS = 1_000_000
+ROUNDING = 2e-6  # more than rounding to six decimals can change between two scores
+LEADING = pa.schema([("doc_id", pa.int64()), ("language", pa.string()), ("word", pa.string()), ("occurrences", pa.int64())])
 
 
 def document_words(docs: DataFrame) -> DataFrame:
@@ -57,18 +68,35 @@ def language_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-def _counted(words: Column) -> Column:
-    """The distinct ``words`` of an array with their occurrences: the lengths of runs in sorted order."""
-    def starts(row: Column) -> Column:
-        placed = F.transform(row, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
-        return F.filter(placed, lambda x: (x["at"] == 0) | (F.get(row, x["at"] - 1) != x["word"]))
+def _leading_words(k: int, documents: dict[str, int], slots: np.ndarray, fewest: np.ndarray, most: np.ndarray, unlisted: int):
+    """A function that keeps the words which can be among a document's ``k`` best, with their occurrences.
 
-    def runs(row: Column, first: Column) -> Column:
-        return F.transform(first, lambda x, i: F.struct(
-            x["word"].alias("word"), (F.coalesce(F.get(first, i + 1)["at"], F.size(row)) - x["at"]).cast("long").alias("occurrences")))
-
-    # An array of one makes the sorted words, and then the starts, a value that is computed once.
-    return F.flatten(F.transform(F.array(F.sort_array(words)), lambda row: F.flatten(F.transform(F.array(starts(row)), lambda first: runs(row, first)))))
+    A word's slot tells between which numbers its count of documents lies; words of
+    unlisted slots are in 1 to ``unlisted`` documents.
+    """
+    def best(language: str, words: list[str]) -> list[tuple[str, int]]:
+        found = Counter(words)
+        start = zlib.crc32(language.encode())
+        slot = np.array([zlib.crc32(word.encode(), start) for word in found], dtype=np.int64)
+        at = np.searchsorted(slots, slot)
+        listed = slots[at] == slot
+        occurrences = np.array(list(found.values()))
+        low, high = (occurrences * np.log(documents[language] / np.where(listed, count[at], other))
+                     for count, other in ((most, unlisted), (fewest, 1)))
+        bar = np.partition(low, -k)[-k] if len(low) > k else 0.0
+        names = list(found)
+        # Of the words that score exactly the bar, the first k in binary order are enough.
+        level = set(sorted(names[i] for i in np.flatnonzero((low == bar) & (high == bar)))[k:])
+        kept = np.flatnonzero((high >= bar - ROUNDING) & (high > 0))
+        return [(names[i], int(occurrences[i])) for i in kept if names[i] not in level]
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            ids, languages, words = (batch.column(i).to_pylist() for i in range(3))
+            out = [(i, language, *word) for i, language, row in zip(ids, languages, words) if row for word in best(language, row)]
+            yield pa.RecordBatch.from_pydict(dict(zip(LEADING.names, zip(*out))) if out else {n: [] for n in LEADING.names}, schema=LEADING)
+
+    return batches
 
 
 def document_keywords(docs: DataFrame, k: int = 5, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -76,23 +104,32 @@ def document_keywords(docs: DataFrame, k: int = 5, common_words: int = COMMON_WO
 
     A word's score is its occurrences times the logarithm of how rare it is: documents of
     the language over those with the word.  Here a word may also hold combining marks.
-    Words are counted inside each document's row.  The most common words, which make
-    up most of a text, are sent to the documents and scored there; only rarer words
-    move to meet their counts.
+    The counts of the most common words are sent to the documents.  With them each
+    document's row drops the words that cannot be among its best; only the others
+    move to meet their exact counts.
     """
     language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), 1)
-    whole = docs.groupBy("doc_id", language).agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
-    counts = whole.select("doc_id", "language", F.inline(_counted(words)))
-    spread = counts.groupBy("language", "word").agg(F.count("*").alias("found_in"))
+    once, again = split_repeated(docs, "doc_id")
+    whole = once.select("doc_id", language, "text").unionByName(
+        again.groupBy("doc_id", language).agg(F.concat_ws("\n", F.collect_list("text")).alias("text")))
+    words = whole.select("doc_id", "language", F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), 1).alias("words"))
+    spread = words.select("language", F.explode(F.array_distinct("words")).alias("word")).groupBy("language", "word").agg(
+        F.count("*").alias("found_in"))
+    spread = write_and_reload(spread, run_folder(docs.sparkSession, "word_spread"))
     totals = docs.where(F.col("text").rlike(r"[\p{L}\p{M}]")).groupBy(language).agg(F.count("*").alias("documents"))
-    rarity = spread.join(F.broadcast(totals), "language").select(  # one row per language
-        "language", "word", "found_in", F.ln(F.col("documents") / F.col("found_in")).alias("rarity"))
-    common = rarity.orderBy(F.desc("found_in"), "language", "word").limit(common_words).drop("found_in")
-    here = counts.join(F.broadcast(common), ["language", "word"])
-    moved = counts.join(F.broadcast(common), ["language", "word"], "left_anti").join(rarity.drop("found_in"), ["language", "word"])
-    scored = here.unionByName(moved).select(
-        "doc_id", "word", "occurrences", F.round(F.col("occurrences") * F.col("rarity"), 6).alias("score")).where("score > 0")
+    documents = {r.language: r.documents for r in totals.collect()}  # one row per language
+
+    slots = spread.groupBy(F.crc32(F.concat("language", "word").cast("binary")).alias("slot")).agg(
+        F.min("found_in").alias("fewest"), F.max("found_in").alias("most"))
+    common = slots.where("most > 1").orderBy(F.desc("most"), "slot").limit(common_words).toArrow().sort_by("slot")
+    unlisted = min(common["most"].to_pylist()) if len(common) == common_words else 1
+    # The last entry is a slot that no word has, so that every search ends inside the list.
+    columns = [np.append(common[c].to_numpy(), end) for c, end in (("slot", 1 << 32), ("fewest", 1), ("most", 1))]
+    leading = words.mapInArrow(_leading_words(k, documents, *columns, unlisted), "doc_id long, language string, word string, occurrences long")
+
+    rarity = F.ln(F.col("documents") / F.col("found_in"))
+    scored = leading.join(spread, ["language", "word"]).join(F.broadcast(totals), "language").select(
+        "doc_id", "word", "occurrences", F.round(F.col("occurrences") * rarity, 6).alias("score")).where("score > 0")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", place).where(F.col("rank") <= k).select("doc_id", "rank", "word", "occurrences", "score")
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from faceoff.jobs import analytics
@@ -10,7 +14,7 @@ from faceoff.plans.feed import shot_feed_profile
 from faceoff.plans.forecasts import win_rate_by_minute_and_lead
 from faceoff.plans.ledger import franchise, franchise_sales, publisher_name_variants, sales_ledger_cleanup
 from faceoff.plans.players import rink_adjusted_distances
-from faceoff.plans.text_stats import document_keywords
+from faceoff.plans.text_stats import _leading_words, document_keywords
 
 LEDGER = ("Rank long, Name string, Platform string, Year int, Genre string, Publisher string, NA_Sales double, EU_Sales double, "
           "JP_Sales double, Other_Sales double, Global_Sales double")
@@ -62,6 +66,16 @@ def test_keywords_stand_out_in_their_own_language(spark):
     assert results[0] and results[0] == results[1] == results[2]
 
 
+def test_few_words_leave_their_document():
+    # Made-up words: "known" is in 50 of 100 documents, all others are in this one only.
+    slot = zlib.crc32(b"=enknown")
+    keep = _leading_words(5, {"=en": 100}, np.array([slot, 1 << 32]), np.array([50, 1]), np.array([50, 1]), unlisted=1)
+    words = [f"w{i:03}" for i in range(300)] + ["often"] * 3 + ["twice"] * 2 + ["known"] * 4
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "language": ["=en", "=en"], "words": [words, None]})
+    kept = {(r["word"], r["occurrences"]) for batch in keep(iter([rows])) for r in batch.to_pylist()}
+    assert kept == {("often", 3), ("twice", 2), *((f"w{i:03}", 1) for i in range(5))}
+
+
 def test_distances_are_matched_by_rank(spark):
     rows = [(i, 2020, "AAA", d, "SHOT") for i, d in enumerate([1.0, 2.0, 3.0, 4.0])] + [(9, 2020, "BBB", 10.0, "GOAL"), (10, 2020, "BBB", 8.0, "MISS")]
     rows += [(20, 2021, "AAA", 5.5, "SHOT"), (21, 2021, "AAA", 7.5, "SHOT"), (22, 2021, "AAA", None, "SHOT")]
