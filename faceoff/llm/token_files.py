@@ -25,6 +25,7 @@ from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,16 @@ from faceoff.llm.byte_letters import BYTE_LETTERS, LETTERS
 
 BLOCK_IDS = 1 << 16
 REMEMBERED = 400_000
+ENCODED_BYTES = 1 << 22
 WORD_START = re.compile(r"(?= (?!\s|\Z))")
 COMMON = re.compile(rf"[\n -~{LETTERS}]*")
 # How byte-level vocabularies cut texts, for common characters.
 PARTS = re.compile(rf" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
+WORD = re.compile(rf" ?[{LETTERS}]+")
+# Kinds of bytes: letters, digits, signs, white space; 0 stands for apostrophes and what one byte does not tell.
+LETTER, DIGIT, SIGN, WHITE = 1, 2, 3, 4
+KINDS = np.array([WHITE if b in b"\n " else 0 if b <= 32 or b >= 127 or b == 39 else LETTER if chr(b).isalpha() else
+                  DIGIT if chr(b).isdigit() else SIGN for b in range(256)], np.uint8)
 BLOCKS = ("shard int, block int, n_ids int, planes array<binary>, "
           "pieces array<struct<doc_id:bigint,doc_start:bigint,piece:int,length:int,whole:boolean>>")
 
@@ -58,6 +65,24 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(reader.decompress(p), np.uint8) for p in planes], axis=1).reshape(-1).view("<u4")
 
 
+def part_starts(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 text, and for its end, whether a new part surely starts there."""
+    kinds = np.zeros(len(data) + 3, np.uint8)
+    kinds[1:-2] = KINDS[data]  # the kind of byte i stands at i + 1
+    pairs = np.flatnonzero((data >= 0xC3) & (data <= 0xC5))  # U+00C0 to U+017F, letters but for U+00D7 and U+00F7
+    pairs = pairs[(data[pairs + 1] != 0x97) & (data[pairs + 1] != 0xB7)]
+    kinds[pairs + 1] = kinds[pairs + 2] = LETTER
+    visible = (kinds > 0) & (kinds < WHITE)
+    before, after = visible[:-2], visible[2:]
+
+    starts = before & (kinds[1:-1] > 0) & (kinds[1:-1] != kinds[:-2])  # a letter, digit or sign ends its part before another kind
+    spaces = np.flatnonzero(data == ord(" "))
+    starts[spaces] |= after[spaces]  # a space belongs to the visible character after it
+    lines = np.flatnonzero(data == ord("\n"))
+    starts[lines[before[lines] & after[lines]] + 1] = True  # a single line break is a part
+    return starts
+
+
 class TextEncoder:
     """Encodes texts with the tokenizers library and remembers the encodings of their parts.
 
@@ -66,6 +91,9 @@ class TextEncoder:
     and only parts not met before are given to the library's model.  A space followed by
     another character than white space always starts a new part, so other texts are cut there,
     and only words with uncommon characters are encoded by the whole library.
+
+    Many texts are encoded together: numpy finds where parts start, Arrow numbers the distinct
+    parts, and Python handles each of these once instead of at every place.
     """
 
     def __init__(self, settings: str):
@@ -77,6 +105,7 @@ class TextEncoder:
         self.library.no_padding()
         self.model = self.library.model
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.special_bytes = [s.encode() for s in self.special]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -92,8 +121,14 @@ class TextEncoder:
                     self.known[word] = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
                 yield word
 
+    def _make_room(self) -> None:
+        """When the memory is full, forget what was not used since it was last full."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+
     def _learn(self, part: str) -> bytes:
         """Remember a part of common characters."""
+        self._make_room()
         ids = self.older.pop(part, None)
         if ids is None:
             letters = charmap_decode(part.encode(), "strict", BYTE_LETTERS)[0]
@@ -103,14 +138,53 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
-        if len(self.known) > REMEMBERED:  # forget what was not used since the memory was last full
-            self.known, self.older = {}, self.known
+        self._make_room()
         parts = PARTS.findall(text) if self._is_common(text) else list(self._uncommon_parts(text))
         found = list(map(self.known.get, parts))
         if None in found:
             found = [self.known.get(part) or self._learn(part) if ids is None else ids for part, ids in zip(parts, found)]
         return b"".join(found)
 
+    def encode_together(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each of ``texts`` (UTF-8), every distinct part being looked up once for all of them."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        bounds = np.cumsum([0, *map(len, texts)])
+        starts, whole = part_starts(data), set()
+        for i, text in enumerate(texts):
+            if any(s in text for s in self.special_bytes):
+                starts[bounds[i]:bounds[i + 1]] = False
+                whole.add(text.decode())
+        starts[bounds - 1] = False  # what follows a last character belongs to another text
+        starts[bounds] = True
+        starts = np.flatnonzero(starts).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        found = [ids if ids is not None else self._learn(part) if WORD.fullmatch(part) and part not in whole else self.encode(part)
+                 for part, ids in zip(distinct, found)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = parts.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shifts = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shifts, lengths) + np.arange(ends[-1])]
+        bounds = ends[np.searchsorted(starts, bounds)]
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield ids[start:end].tobytes()
+
+
+def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Consecutive texts of about ``ENCODED_BYTES`` together; null is the empty text."""
+    group, size = [], 0
+    for text in texts.cast(pa.binary()):
+        group.append(text.as_py() or b"")
+        size += len(group[-1])
+        if size >= ENCODED_BYTES:
+            yield group
+            group, size = [], 0
+    yield group
+
 
 @lru_cache(maxsize=2)
 def encoder_for(settings: str) -> TextEncoder:
@@ -135,8 +209,9 @@ def _blocks(settings: str, end_id: int, block_ids: int):
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int32()),
                             ("planes", pa.list_(pa.binary())), ("pieces", pa.list_(piece_type))])
         for batch in batches:
-            for doc, text in zip(*batch.columns):
-                ids = encoder.encode(text.as_py() or "") + end
+            docs, texts = batch.columns
+            for doc, ids in zip(docs, chain.from_iterable(map(encoder.encode_together, _groups(texts)))):
+                ids += end
                 start, piece, done = total, 0, 0
                 total += len(ids) // 4
                 while done < len(ids):

@@ -70,6 +70,34 @@ def test_pieces_encode_like_whole_texts(library):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_encoded_together_equal_the_library(library):
+    with open(queries.vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    # Made-up texts of characters that touch in every way where parts start and end.
+    rng, signs = random.Random(8), "aasstÉßİ\u0131×÷ė1²٣''’.,(<|—     \n\n\t\r\x1c\x7f\x85\xa0\u2003\u3000\u0301日🙂"
+    texts = ODD + random_texts(9) + ["".join(rng.choice(signs) for _ in range(rng.randint(0, 12))) for _ in range(20000)]
+    tokenizer, found = library("byte_bpe_50k.json"), list(encoder.encode_together([t.encode() for t in texts]))
+    assert len(found) == len(texts)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert list(encoder.encode_together([])) == [] and list(encoder.encode_together([b"", b""])) == [b"", b""]
+
+
+def test_repeated_words_are_looked_up_once():
+    class Memory(dict):
+        asked = 0
+
+        def get(self, part):
+            self.asked += 1
+            return super().get(part)
+
+    with open(queries.vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    encoder.known = Memory()
+    assert len(set(encoder.encode_together([b"one two, one two, one two."] * 1000))) == 1
+    assert encoder.known.asked < 20
+
+
 def test_planes_round_trip():
     for ids in (np.arange(0, 70000, 7, dtype="<u4"), np.array([2**32 - 1, 0], "<u4"), np.empty(0, "<u4")):
         assert (from_planes(to_planes(ids)) == ids).all()
