@@ -50,7 +50,7 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that the document is good."""
-        return _chance(self.joint, _margins(self.views, self.features.transform(_known(docs))), "joint").select("doc_id", F.col("joint").alias("score"))
+        return _chance(self.joint, _margins(self.views, _featured(self.features, docs)), "joint").select("doc_id", F.col("joint").alias("score"))
 
 
 def _known(docs: DataFrame) -> DataFrame:
@@ -77,6 +77,15 @@ def _features() -> Pipeline:
         VectorAssembler(inputCols=["length", *(f"{n}_group" for n in names)], outputCol=PAGE)])
 
 
+def _featured(features: PipelineModel, docs: DataFrame) -> DataFrame:
+    """``docs`` with what each view sees of them.
+
+    The assembled columns come with a name for each of the many words, half a megabyte that every plan, task and
+    stored file would carry.  Nothing reads these names, so they go.
+    """
+    return features.transform(_known(docs)).withMetadata(TEXT, {}).withMetadata(PAGE, {})
+
+
 def _columns(name: str) -> dict[str, str]:
     return {"featuresCol": name, "labelCol": "good", "probabilityCol": f"{name}_p", "rawPredictionCol": f"{name}_raw", "predictionCol": f"{name}_is"}
 
@@ -113,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, roun
     if sample.agg(F.count_distinct("good")).first()[0] < 2:
         return None
     features = _features().fit(_known(sample))
-    rows = write_and_reload(features.transform(_known(sample)).join(F.broadcast(chosen), "doc_id")
+    rows = write_and_reload(_featured(features, sample).join(F.broadcast(chosen), "doc_id")
                             .select("doc_id", TEXT, PAGE, "good", (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)) == 0).alias("held")), f"{folder}/rows")
     seen, unlabelled = rows.where("good is not null and not held"), rows.where("good is null")
     if seen.agg(F.count_distinct("good")).first()[0] < 2:
